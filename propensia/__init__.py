@@ -8,3 +8,11 @@ Only fitted state and small summaries reach the Spark driver.
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Python steps that run inside Spark tasks (pandas UDFs, grouped maps) are
+# shipped by value, so executors need no installed copy of this package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -34,6 +34,11 @@ class ParamsStage(Params):
     def get(self, name: str):
         return self.getOrDefault(getattr(self, name))
 
+    def with_params(self, **kwargs):
+        """Set params and return the stage, for chaining."""
+        self._set(**kwargs)
+        return self
+
 
 class SaveableTransformer(Transformer, ParamsStage, DefaultParamsReadable, DefaultParamsWritable):
     pass
