@@ -21,16 +21,21 @@ RANK_BUCKET_BITS = 12
 
 
 def exact_rank(df: DataFrame, by: Sequence[str], hash_col: str, key: str, out: str = "_rank",
-               bucket_bits: int = RANK_BUCKET_BITS) -> DataFrame:
-    """0-based rank of each row within ``by`` ordered by (hash, key)."""
-    b = df.withColumn("_bucket", F.shiftright(F.col(hash_col), HASH_BITS - bucket_bits).cast("int"))
+               bucket_bits: int = RANK_BUCKET_BITS, bucket=None, order: Sequence[str] | None = None) -> DataFrame:
+    """0-based rank of each row within ``by`` ordered by (hash, key).
+
+    ``bucket`` and ``order`` rank by other columns instead: ``bucket`` must be
+    an int expression that never decreases along ``order``.
+    """
+    b_expr = bucket if bucket is not None else F.shiftright(F.col(hash_col), HASH_BITS - bucket_bits).cast("int")
+    b = df.withColumn("_bucket", b_expr)
     counts = b.groupBy(*by, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy(*[F.col(c) for c in by] or [F.lit(0)]).orderBy("_bucket").rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = counts.select(*by, "_bucket", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_off"))
-    # At most (groups x 2^bucket_bits) rows: a bounded table, safe to broadcast.
+    # At most (groups x buckets) rows: a bounded table, safe to broadcast.
     j = b.join(F.broadcast(offsets), [*by, "_bucket"])
-    inner = Window.partitionBy(*by, "_bucket").orderBy(hash_col, key)
+    inner = Window.partitionBy(*by, "_bucket").orderBy(*(order or [hash_col, key]))
     return j.withColumn(out, (F.col("_off") + F.row_number().over(inner) - 1).cast("long")).drop("_bucket", "_off")
 
 
