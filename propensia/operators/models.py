@@ -67,17 +67,18 @@ class LogisticL2(SaveableEstimator):
     C = param("C", "inverse regularisation strength")
     weightCol = param("weightCol", "optional row weights")
     maxIter = param("maxIter", "solver iterations")
-    _defaults = {"C": 1.0, "weightCol": None, "maxIter": 500}
+    tol = param("tol", "solver convergence tolerance")
+    _defaults = {"C": 1.0, "weightCol": None, "maxIter": 500, "tol": 1e-10}
 
-    def __init__(self, C=None, weightCol=None, maxIter=None):
+    def __init__(self, C=None, weightCol=None, maxIter=None, tol=None):
         super().__init__()
-        self._init_params(C=C, weightCol=weightCol, maxIter=maxIter)
+        self._init_params(C=C, weightCol=weightCol, maxIter=maxIter, tol=tol)
 
     def _fit(self, dataset: DataFrame):
         w = self.get("weightCol")
         total = dataset.agg(F.sum(F.col(w)) if w else F.count(F.lit(1))).first()[0] or 1.0
         lr = LogisticRegression(featuresCol=FEATURES_VEC, labelCol="label", regParam=1.0 / (self.get("C") * total),
-                                elasticNetParam=0.0, standardization=False, maxIter=self.get("maxIter"), tol=1e-12,
+                                elasticNetParam=0.0, standardization=False, maxIter=self.get("maxIter"), tol=self.get("tol"),
                                 fitIntercept=True)
         if w:
             lr.setWeightCol(w)
