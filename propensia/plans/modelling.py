@@ -10,12 +10,13 @@ from __future__ import annotations
 import hashlib
 from functools import partial
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensia.operators import encoding, models, resampling, splitting
-from propensia.operators.imputation import MedianImputer
+from propensia.operators.cleaning import drop_missing_rows
+from propensia.operators.imputation import HierarchicalModeImputer, MedianImputer, ModeImputer
 from propensia.plans.common import clean, fit_and_apply, fit_rows_filter
 from propensia.session import job_dir
 from propensia.sources import tables
@@ -220,3 +221,35 @@ def batch_score(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     path = out_dir or job_dir(spark, "scored", _tag(data_dir), "contacts")
     scored.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def preprocess_pipeline():
+    """The hand-built preparation: normalise text, fill contact by hierarchical modes,
+    encode day and month zero-based, code housing, one-hot job, marital and
+    education over the fitted levels (unseen all zeros, absent added as 0),
+    median-impute and robust-scale duration, and assemble the named vector."""
+    onehot = ["job", "marital", "education"]
+    return Pipeline(stages=[
+        encoding.TextNormalizer(inputCols=encoding.TEXT_COLUMNS),
+        HierarchicalModeImputer(),
+        encoding.CyclicalEncoder(offset=0),
+        MedianImputer(inputCols=["duration"]),
+        encoding.RobustScaler(inputCols=["duration"]),
+        ModeImputer(inputCols=["housing", *onehot]),
+        encoding.OrdinalEncoder(inputCols=["housing"], categories=["no", "yes"]),
+        encoding.OneHotEncoder(inputCols=onehot),
+        encoding.FeatureAssembler(inputCols=["duration", *encoding.CYCLICAL, "housing",
+                                             *[f"{c}_*" for c in onehot]]),
+    ])
+
+
+def preprocess_fit_apply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the hand-built preparation on older contacts with job and education known,
+    save and reload it, and apply it unchanged to the newer ones."""
+    fit, apply = fit_and_apply(spark, data_dir)
+    fit = drop_missing_rows(fit, ["job", "education"])
+    apply = drop_missing_rows(apply, ["job", "education"])
+    model = preprocess_pipeline().fit(fit)
+    path = job_dir(spark, "model_features", _tag(data_dir), "manual")
+    model.write().overwrite().save(path)
+    return PipelineModel.load(path).transform(apply).select("row_id", "label", "feature_names", "features")
