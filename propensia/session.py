@@ -2,12 +2,14 @@
 
 Jobs that write tables, quarantines or models put them under the folder the
 cluster names in ``spark.checkpoint.dir``; the same folder holds lineage
-checkpoints. It is read from the session and never invented here.
+checkpoints.
 """
 
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,12 +38,16 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf)
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder from ``spark.checkpoint.dir``.
 
-    Raises when the session names none: a machine-local fallback would lose
-    data when an executor goes away.
+    A session in local mode that names none gets a new temporary folder, since all its
+    tasks share one machine. On a cluster that would lose data when an executor goes
+    away, so there a missing setting is an error.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not path and re.match(r"local(\[|$)", spark.sparkContext.master):
+        path = tempfile.mkdtemp(prefix="propensia-")
+        spark.conf.set("spark.checkpoint.dir", path)
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
