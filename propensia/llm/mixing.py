@@ -94,11 +94,14 @@ def route_words(patterns: dict[Pattern, int], targets: dict[str | None, float],
 
 
 def _fill(bucket: pd.DataFrame) -> pd.DataFrame:
-    """Takes documents in seeded order, passing over those that no longer fit."""
+    """Takes documents in seeded order, passing over those that no longer fit; then the
+    smallest one left, if that brings the sum nearer."""
     bucket, left, more = bucket.sort_values(["_order", "_key"]), bucket["_need"].max(), []
     for size in bucket["_size"]:
         more.append(int(0 < size <= left))
         left -= size * more[-1]
+    size, at = min(((s, i) for i, s in enumerate(bucket["_size"]) if s and not more[i]), default=(0, 0))
+    more[at] += int(0 < size < 2 * left)
     return bucket.assign(_more=more)[["_key", "_size", "_pattern", "_more"]]
 
 
@@ -110,7 +113,7 @@ def mix(docs: DataFrame, weights, key: str = "doc_id", sources: str = "sources",
     too), ``size`` its number of words. ``weights`` gets the sources in order of their
     code points, NULL last, and returns their weights. ``share`` of all words is shared
     out. ``taken`` is a multiple of the document's size, up to ``most``; documents stay
-    whole, so a source's sum may miss its target by less than a short document.
+    whole, so a source's sum misses its target by up to half a short document.
     ``source_size`` and ``target`` sum over the document's sources. The same input and
     seed give the same mix, however the rows are partitioned.
 
