@@ -17,6 +17,7 @@ import heapq
 import json
 import os
 import unicodedata
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -28,7 +29,9 @@ from propensia.llm.common import read
 
 VOCABULARY = "word_bpe_49k.json"
 SHORT_WORD = 64
-#: Words whose encoding a Python worker remembers before it starts afresh.
+#: Spark's own 10,000 rows a batch would take workers hundreds of MB, as texts are long.
+BATCH_TEXTS = 1000
+#: Words, and as many texts between spaces, that a Python worker remembers before it starts afresh.
 REMEMBERED = 300_000
 #: Stands for the word-end suffix within a symbol, so that each symbol is a slice of its word.
 _END = "\n"
@@ -42,6 +45,21 @@ def byte_characters() -> list[str]:
     return [chr(b if b in printable else next(spare)) for b in range(256)]
 
 
+class Remembered(dict):
+    """Results of a function, kept for short texts until there are too many."""
+
+    def __init__(self, find: Callable[[str], bytes]):
+        self.find = find
+
+    def __missing__(self, text: str) -> bytes:
+        found = self.find(text)
+        if len(text) <= SHORT_WORD:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[text] = found
+        return found
+
+
 class WordBpe:
     """Encoder and decoder for one vocabulary file, given as its text."""
 
@@ -49,32 +67,40 @@ class WordBpe:
         spec = json.loads(vocabulary)
         model, suffix = spec["model"], spec["model"]["end_of_word_suffix"]
         inner = lambda token: token[: -len(suffix)] + _END if token.endswith(suffix) else token
-        self.ids = {inner(t): i for t, i in model["vocab"].items()}
-        self.ranks = {(inner(a), inner(b)): n for n, (a, b) in enumerate(model["merges"])}
+        self.packed = {inner(t): i.to_bytes(4, "little") for t, i in model["vocab"].items()}
+        #: For each length of a pair's first part, the rank by the pair's joint text.
+        self.ranks: dict[int, dict[str, int]] = defaultdict(dict)
+        for n, (a, b) in enumerate(model["merges"]):
+            self.ranks[len(inner(a))][inner(a) + inner(b)] = n
+        self.ranks = dict(self.ranks)
+        self.none = len(model["merges"])
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.tokens = {i: t.encode() for t, i in (model["vocab"] | special).items()}
+        named = {i: t.encode() for t, i in (model["vocab"] | special).items()}
+        self.tokens = [named.get(i, b"") for i in range(max(named) + 1)]
         self.special = special
         self.cut = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")")
         split = next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.words = regex.compile(split)
         self.bytes = byte_characters()
-        self.known: dict[str, bytes] = {}
+        self.pieces = Remembered(self._piece)
+        self.known = Remembered(self._word)
 
     def merge(self, word: str) -> list[str]:
         """The symbols of a word whose last character is the end mark."""
         if len(word) > SHORT_WORD:
             return self._merge_long(word)
-        none, rank = len(self.ranks), self.ranks.get
+        none, nothing, ranks_after, first = self.none, {}, self.ranks, self.ranks[1]
         bounds = [*range(len(word) - 1), len(word)]
-        ranks = [rank(pair, none) for pair in zip(word, [*word[1:-2], word[-2:]])] if len(word) > 2 else []
+        ranks = [first.get(word[a:b], none) for a, b in zip(bounds, bounds[2:])]
         while ranks and (least := min(ranks)) < none:
             at = ranks.index(least)
             del bounds[at + 1], ranks[at]
             start, end = bounds[at], bounds[at + 1]
             if at:
-                ranks[at - 1] = rank((word[bounds[at - 1]:start], word[start:end]), none)
+                before = bounds[at - 1]
+                ranks[at - 1] = ranks_after.get(start - before, nothing).get(word[before:end], none)
             if at < len(ranks):
-                ranks[at] = rank((word[start:end], word[end:bounds[at + 2]]), none)
+                ranks[at] = ranks_after.get(end - start, nothing).get(word[start:bounds[at + 2]], none)
         return [word[a:b] for a, b in zip(bounds, bounds[1:])]
 
     def _merge_long(self, word: str) -> list[str]:
@@ -85,7 +111,7 @@ class WordBpe:
 
         def offer(a: int) -> None:
             if a >= 0 and (b := end[a]) < len(end):
-                if (r := self.ranks.get((word[a:b], word[b:end[b]]))) is not None:
+                if (r := self.ranks.get(b - a, {}).get(word[a:end[b]])) is not None:
                     heapq.heappush(heap, (r, a, b, end[b]))
 
         for i in range(len(end)):
@@ -105,29 +131,29 @@ class WordBpe:
         return parts
 
     def _word(self, word: str) -> bytes:
-        """The packed ids of a word of the text."""
-        inner = "".join([self.bytes[b] for b in word.encode("utf-8", "replace")]) + _END
-        packed = b"".join([self.ids[s].to_bytes(4, "little") for s in self.merge(inner) if s in self.ids])
-        if len(word) <= SHORT_WORD:
-            if len(self.known) >= REMEMBERED:
-                self.known.clear()
-            self.known[word] = packed
-        return packed
+        """The packed ids of a word."""
+        if not (word.isascii() and word.isalpha()):  # those letters stand for themselves
+            word = "".join([self.bytes[b] for b in word.encode("utf-8", "replace")])
+        return b"".join([self.packed.get(s, b"") for s in self.merge(word + _END)])
+
+    def _piece(self, piece: str) -> bytes:
+        """The packed ids of text between two spaces."""
+        return self.known[piece] if piece.isalpha() else b"".join([self.known[w] for w in self.words.findall(piece)])
 
     def encode(self, text: str) -> bytes:
-        packed, known = [], self.known
-        for piece in self.cut.split(text):
-            if piece in self.special:
-                packed.append(self.special[piece].to_bytes(4, "little"))
+        packed = []
+        for part in self.cut.split(text):
+            if part in self.special:
+                packed.append(self.special[part].to_bytes(4, "little"))
                 continue
             # lower() alone would turn a capital sigma at a word's end into another letter
-            piece = unicodedata.normalize("NFC", piece).replace("Σ", "σ").lower()
-            packed += [known.get(w) or self._word(w) for w in self.words.findall(piece)]
+            plain = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
+            packed += map(self.pieces.__getitem__, plain.replace("\n", " ").split(" "))  # no word holds white space
         return b"".join(packed)
 
     def decode(self, packed: bytes) -> str:
         """The tokens as the vocabulary spells them, a space between each two."""
-        return b" ".join([self.tokens[i] for i in memoryview(packed).cast("I")]).decode()
+        return b" ".join(map(self.tokens.__getitem__, memoryview(packed).cast("I"))).decode()
 
 
 def _codec(spark: SparkSession, vocabulary: str, kind: str, run: Callable[[WordBpe, object], object]) -> Callable[[Column], Column]:
@@ -135,9 +161,11 @@ def _codec(spark: SparkSession, vocabulary: str, kind: str, run: Callable[[WordB
     along, so executors need no copy; their workers keep it, and the words met so far, between tasks."""
     with open(vocabulary, encoding="utf-8") as file:
         sent = spark.sparkContext.broadcast({"vocabulary": file.read()})
+    if int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")) > BATCH_TEXTS:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_TEXTS)
 
     def convert(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        held = sent.value
+        held = sent.value  # a worker's own copy, which it keeps from task to task
         if "bpe" not in held:
             held["bpe"] = WordBpe(held["vocabulary"])
         for batch in batches:
