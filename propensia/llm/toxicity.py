@@ -148,11 +148,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, toxic_texts: int = 2000, or
 
     ``toxic_texts``, ``ordinary_texts`` and ``longest`` (characters) bound the sample: the
     first documents by hash of their id. Documents without a label or text take no part."""
-    known = docs.select("doc_id", "text").where(F.length("text") <= longest).join(
-        labels.where("toxic is not null").select("doc_id", "toxic"), "doc_id").where(~held_out(F.col("doc_id")))
     order = F.xxhash64(F.lit("fit"), "doc_id")
-    sample = known.where("toxic = 1").orderBy(order, "doc_id").limit(toxic_texts).union(
-        known.where("toxic = 0").orderBy(order, "doc_id").limit(ordinary_texts)).collect()
+    known = labels.select("doc_id", "toxic").where(~held_out(F.col("doc_id")))
+    chosen = known.where("toxic = 1").orderBy(order, "doc_id").limit(toxic_texts).union(
+        known.where("toxic = 0").orderBy(order, "doc_id").limit(ordinary_texts))
+    sample = docs.select("doc_id", "text").where(F.length("text") <= longest).join(F.broadcast(chosen), "doc_id").orderBy(
+        "doc_id").collect()
     return fit([r["text"] for r in sample], [r["toxic"] for r in sample])
 
 
