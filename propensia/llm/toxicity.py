@@ -102,10 +102,12 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.1) -> np.ndarray:
     return w
 
 
-def _best_cut(margin: np.ndarray, y: np.ndarray) -> float:
-    """The threshold on ``margin`` with the largest F1, in the middle of its gap."""
+def _best_cut(margin: np.ndarray, y: np.ndarray, odds: float) -> float:
+    """The threshold on ``margin`` with the largest F1, in the middle of its gap, if there
+    are ``odds`` ordinary texts for each toxic one."""
     order = np.argsort(-margin, kind="stable")
-    hits, n = np.cumsum(y[order]), np.arange(1, len(y) + 1)
+    hits, wrong = np.cumsum(y[order]), np.cumsum(1 - y[order])
+    n = hits + wrong * odds * y.sum() / (len(y) - y.sum())
     f1 = 2 * hits / (n + y.sum())
     f1[:-1][np.diff(margin[order]) == 0] = 0  # equal margins fall on one side
     at = int(np.argmax(f1))
@@ -113,8 +115,9 @@ def _best_cut(margin: np.ndarray, y: np.ndarray) -> float:
     return float((margin[order][at] + below) / 2)
 
 
-def fit(texts: list[str], toxic: list[int]) -> ToxicityModel:
+def fit(texts: list[str], toxic: list[int], odds: float | None = None) -> ToxicityModel:
     """Dictionaries from three quarters of the texts, threshold and curve from the rest.
+    ``odds`` tells how many ordinary texts there are for each toxic one, if not as many as here.
 
     Without at least four texts of either kind nothing can be told apart: every score is 0."""
     kinds = [[t for t, k in zip(texts, toxic) if k == kind] for kind in (1, 0)]
@@ -132,7 +135,7 @@ def fit(texts: list[str], toxic: list[int]) -> ToxicityModel:
         margin = x @ weights
         loss = np.logaddexp(0, np.where(y == 1, -margin, margin)).mean()
         if best is None or loss < best[0]:
-            weights[0] += np.log(THRESHOLD / (1 - THRESHOLD)) - _best_cut(margin, y)
+            weights[0] += np.log(THRESHOLD / (1 - THRESHOLD)) - _best_cut(margin, y, odds or len(kinds[1]) / len(kinds[0]))
             best = loss, ToxicityModel(base, model.toxic, tuple(weights.tolist()))
     return best[1]
 
@@ -154,7 +157,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, toxic_texts: int = 2000, or
         known.where("toxic = 0").orderBy(order, "doc_id").limit(ordinary_texts))
     sample = docs.select("doc_id", "text").where(F.length("text") <= longest).join(F.broadcast(chosen), "doc_id").orderBy(
         "doc_id").collect()
-    return fit([r["text"] for r in sample], [r["toxic"] for r in sample])
+    counts = dict(known.groupBy("toxic").count().collect())
+    return fit([r["text"] for r in sample], [r["toxic"] for r in sample], counts.get(0, 0) / max(1, counts.get(1, 0)) or None)
 
 
 def scored(docs: DataFrame, model: ToxicityModel, text: str = "text", score: str = "score") -> DataFrame:
