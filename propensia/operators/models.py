@@ -29,6 +29,7 @@ from pyspark.ml.classification import (
     LogisticRegression,
     RandomForestClassifier,
 )
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,7 +37,7 @@ from pyspark.sql.functions import pandas_udf
 
 from propensia.functions.hashing import seeded_uniform
 from propensia.operators.stages import SaveableEstimator, SaveableModel, param
-from propensia.session import shared_dir
+from propensia.session import shared_dir, stored
 
 FEATURES_VEC = "features_vec"
 
@@ -85,6 +86,22 @@ class LogisticL2(SaveableEstimator):
         return lr.fit(dataset)
 
 
+ROWS_PER_PARTITION = 100_000
+
+
+def in_fixed_order(rows: DataFrame, key: str = "row_id") -> DataFrame:
+    """``rows`` in partitions and an order that depend on them alone. MLlib draws its samples
+    by partition, so only then does a seed give the same model again."""
+    return rows.repartition(max(1, math.ceil(rows.count() / ROWS_PER_PARTITION)), key).sortWithinPartitions(key)
+
+
+def _depth(max_depth: int | None) -> int:
+    """MLlib grows trees of up to 30 levels; None asks for no limit."""
+    if max_depth is not None and max_depth > 30:
+        raise ValueError(f"trees have at most 30 levels, not {max_depth}")
+    return 30 if max_depth is None else max_depth
+
+
 def make_classifier(family: str, **p):
     """An estimator over ``features_vec`` and ``label`` for a model family."""
     seed = p.get("seed", 13)
@@ -94,14 +111,22 @@ def make_classifier(family: str, **p):
     if family == "decision_tree":
         if p.get("min_samples_split") is not None:
             raise ValueError("min_samples_split has no equivalent here; use min_instances_per_node")
-        est = DecisionTreeClassifier(featuresCol=FEATURES_VEC, labelCol="label", impurity=p.get("impurity", "gini"),
-                                     maxDepth=min(p.get("max_depth") or 30, 30),
+        if p.get("impurity", "gini") == "gini":
+            # On a 0/1 label, variance splits are gini splits and a leaf's mean is its positive share.
+            # MLlib's classifier would merge leaves that predict the same class, whatever their shares.
+            est = DecisionTreeRegressor(featuresCol=FEATURES_VEC, labelCol="label", predictionCol="probability",
+                                        maxDepth=_depth(p.get("max_depth")),
+                                        minInstancesPerNode=p.get("min_instances_per_node", 1),
+                                        maxBins=p.get("max_bins", 64), seed=seed)
+            return est.setWeightCol(weight) if weight else est
+        est = DecisionTreeClassifier(featuresCol=FEATURES_VEC, labelCol="label", impurity=p["impurity"],
+                                     maxDepth=_depth(p.get("max_depth")),
                                      minInstancesPerNode=p.get("min_instances_per_node", 1),
                                      maxBins=p.get("max_bins", 64), seed=seed)
         return est.setWeightCol(weight) if weight else est
     if family == "random_forest":
         est = RandomForestClassifier(featuresCol=FEATURES_VEC, labelCol="label", numTrees=p.get("n_trees", 100),
-                                     maxDepth=min(p.get("max_depth") or 30, 30),
+                                     maxDepth=_depth(p.get("max_depth")),
                                      featureSubsetStrategy=p.get("max_features", "sqrt"),
                                      bootstrap=p.get("bootstrap", True),
                                      minInstancesPerNode=p.get("min_instances_per_node", 1),
@@ -134,6 +159,9 @@ class ResampledModel(SaveableEstimator):
         feats = self._features.fit(dataset)
         rows = feats.transform(dataset)
         train = self._sampler(rows) if self._sampler is not None else rows
+        if "row_id" in train.columns:
+            train = in_fixed_order(stored(train.select("row_id", *[c for c in ("label", "features", "features_vec", "weight")
+                                                                   if c in train.columns]), "fit-rows"))
         clf = self._classifier.fit(train)
         return PipelineModel(stages=[*feats.stages, clf])
 

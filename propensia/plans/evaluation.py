@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensia.operators import metrics
-from propensia.plans.common import clean
+from propensia.plans.modelling import _tag
 from propensia.session import job_dir
 from propensia.sources import tables
 
@@ -27,7 +27,7 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Metrics per model; the confusion matrix and per-class report are written alongside."""
     s = scores(spark, data_dir)
-    out = out_dir or job_dir(spark, "evaluate_classifier")
+    out = out_dir or job_dir(spark, "evaluate_classifier", _tag(data_dir))
     metrics.confusion_matrix(s, BY_MODEL).write.mode("overwrite").parquet(f"{out}/confusion_matrix")
     metrics.classification_report(s, BY_MODEL).write.mode("overwrite").parquet(f"{out}/classification_report")
     return metrics.evaluate(s, BY_MODEL)
@@ -60,7 +60,7 @@ def threshold_metrics(spark: SparkSession, data_dir: str, thresholds: Sequence[f
 def metrics_by_campaign(spark: SparkSession, data_dir: str, model_name: str = "gbt_final_ros") -> DataFrame:
     """F1 and ROC AUC of one model per campaign of the scored contacts."""
     s = scores(spark, data_dir).where(F.col("model_name") == model_name)
-    contacts = clean(spark, data_dir).select("row_id", "campaign_id").where(F.col("campaign_id").isNotNull())
+    contacts = tables.contacts(spark, data_dir).select("row_id", "campaign_id").where("campaign_id is not null").distinct()
     camps = tables.campaigns(spark, data_dir).select("campaign_id", "campaign_code")
     j = s.join(contacts, "row_id").join(camps, "campaign_id")
     by = ["campaign_id", "campaign_code"]

@@ -8,6 +8,7 @@ fit. Fitted pipelines are saved under the shared folder and reloaded.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -18,7 +19,7 @@ from propensia.operators import encoding, models, resampling, splitting
 from propensia.operators.cleaning import drop_missing_rows
 from propensia.operators.imputation import HierarchicalModeImputer, MedianImputer, ModeImputer
 from propensia.plans.common import clean, fit_and_apply, fit_rows_filter
-from propensia.session import job_dir
+from propensia.session import fingerprint, job_dir, path_exists, stored, table_path
 from propensia.sources import tables
 
 
@@ -144,6 +145,7 @@ def logistic_regression(spark: SparkSession, data_dir: str, C: float = 1.0, bala
 
 def _family(spark: SparkSession, data_dir: str, family: str, **params) -> DataFrame:
     _, fit, apply = _fit_apply_features(spark, data_dir)
+    fit = models.in_fixed_order(stored(fit.select("row_id", "label", "features", "features_vec"), "fit-rows"))
     return _scored(models.make_classifier(family, **params).fit(fit), apply)
 
 
@@ -191,16 +193,22 @@ def resampled_model(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return _scored(model, apply)
 
 
+def model_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where the model fitted on these contacts is kept; other contacts have another path."""
+    return job_dir(spark, "models", _tag(data_dir), fingerprint(spark, table_path(data_dir, "contacts")), name)
+
+
+def load_or_fit(spark: SparkSession, path: str, fit_rows: Callable[[], DataFrame]) -> PipelineModel:
+    """The default chain saved at ``path``; fitted and written first if there is none."""
+    if not path_exists(spark, f"{path}/metadata"):
+        chain = resampled_chain("final", oversampler(0.4), "gradient_boosting", **DEFAULT_GBT)
+        chain.fit(fit_rows()).write().overwrite().save(path)
+    return PipelineModel.load(path)
+
+
 def saved_model(spark: SparkSession, data_dir: str) -> PipelineModel:
     """The saved resampled chain for this data, fitted and written first if absent."""
-    path = job_dir(spark, "models", _tag(data_dir), "resampled_model")
-    try:
-        return PipelineModel.load(path)
-    except Exception:
-        fit, _ = fit_and_apply(spark, data_dir)
-        model = resampled_chain("final", oversampler(0.4), "gradient_boosting", **DEFAULT_GBT).fit(fit)
-        model.write().overwrite().save(path)
-        return PipelineModel.load(path)
+    return load_or_fit(spark, model_path(spark, data_dir, "resampled_model"), lambda: fit_and_apply(spark, data_dir)[0])
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,15 +233,16 @@ def batch_score(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def preprocess_pipeline():
     """The hand-built preparation: normalise text, fill contact by hierarchical modes,
-    encode day and month zero-based, code housing, one-hot job, marital and
+    fill day and month and encode them zero-based, code housing, one-hot job, marital and
     education over the fitted levels (unseen all zeros, absent added as 0),
     median-impute and robust-scale duration, and assemble the named vector."""
     onehot = ["job", "marital", "education"]
     return Pipeline(stages=[
         encoding.TextNormalizer(inputCols=encoding.TEXT_COLUMNS),
         HierarchicalModeImputer(),
+        MedianImputer(inputCols=["duration", "day"]),
+        ModeImputer(inputCols=["month"]),
         encoding.CyclicalEncoder(offset=0),
-        MedianImputer(inputCols=["duration"]),
         encoding.RobustScaler(inputCols=["duration"]),
         ModeImputer(inputCols=["housing", *onehot]),
         encoding.OrdinalEncoder(inputCols=["housing"], categories=["no", "yes"]),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from propensia.operators import cleaning, profiling
 from propensia.plans.common import NUMERIC, clean, known
+from propensia.session import table_path
 from propensia.sources import tables
 from propensia.sources.schemas import FEATURES
 
@@ -88,7 +89,10 @@ def select_features(spark: SparkSession, data_dir: str, strict: bool = True) ->
 
 
 def validate_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.validate_dataset(tables.contacts(spark, data_dir))
+    """The input checks; columns count as there only if the files themselves hold them."""
+    stored = spark.read.parquet(table_path(data_dir, "contacts")).columns
+    contacts = tables.contacts(spark, data_dir)
+    return cleaning.validate_dataset(contacts.select(*[c for c in contacts.columns if c in stored]))
 
 
 def attach_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from propensia.operators import encoding, metrics, models, resampling, splitting
 from propensia.plans.common import clean, fit_and_apply, fit_rows_filter
 from propensia.plans.jobs import prepared_rows
-from propensia.plans.modelling import DEFAULT_GBT, _tag, oversampler, resampled_chain
+from propensia.plans.modelling import DEFAULT_GBT, _tag, load_or_fit, model_path, oversampler, resampled_chain
 from propensia.plans.neighbors import near_miss, smote, tomek_links
 from propensia.session import job_dir
 from propensia.sources import tables
@@ -145,14 +145,8 @@ def compare_samplers(spark: SparkSession, data_dir: str, seed: int = 13) -> Data
 def shipped_model(spark: SparkSession, data_dir: str, seed: int = 13) -> PipelineModel:
     """The saved chain fitted on the prepared train split (features, oversampling, boosted
     trees); fitted and written first when absent."""
-    path = job_dir(spark, "models", _tag(data_dir), f"shipped-{seed}")
-    try:
-        return PipelineModel.load(path)
-    except Exception:
-        train = prepared_rows(spark, data_dir, seed).where(F.col("split") == "train")
-        model = resampled_chain("final", oversampler(0.4), "gradient_boosting", **DEFAULT_GBT).fit(train)
-        model.write().overwrite().save(path)
-        return PipelineModel.load(path)
+    return load_or_fit(spark, model_path(spark, data_dir, f"shipped-{seed}"),
+                       lambda: prepared_rows(spark, data_dir, seed).where(F.col("split") == "train"))
 
 
 def evaluate_holdout(spark: SparkSession, data_dir: str, seed: int = 13, out_dir: str | None = None) -> DataFrame:

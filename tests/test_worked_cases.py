@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from propensia.functions.stats import chi2_sf
 from propensia.operators import association, cleaning, encoding, imputation, metrics, profiling, resampling, splitting
 from propensia.plans.neighbors import near_miss, neighbour_vote, tomek_links
+from propensia.operators import neighbors
 from propensia.operators.neighbors import knn_join
 
 
@@ -180,15 +181,18 @@ def test_knn_vote(spark):
     assert neighbour_vote(nb, "row_id", "distance").first().probability == approx(0.75)
 
 
-def test_knn_matches_brute_force(spark):
+@pytest.mark.parametrize("metric,spread", [("euclidean", 4), ("manhattan", 40)])
+def test_knn_matches_brute_force(spark, monkeypatch, metric, spread):
+    monkeypatch.setattr(neighbors, "CELL_POINTS", 40)
+    monkeypatch.setattr(neighbors, "BLOCK_POINTS", 8)
     rng = np.random.default_rng(3)
-    X = rng.integers(0, 4, size=(300, 3)).astype(float)  # many duplicate vectors
-    Q = rng.integers(0, 4, size=(40, 3)).astype(float)
+    X = rng.integers(0, spread, size=(300, 3)).astype(float)  # many duplicate vectors
+    Q = rng.integers(-2, spread, size=(40, 3)).astype(float)
     refs = spark.createDataFrame([(i, X[i].tolist()) for i in range(300)], "row_id long, features array<double>")
     qs = spark.createDataFrame([(1000 + i, Q[i].tolist()) for i in range(40)], "prospect_id long, features array<double>")
-    got = knn_join(qs, refs, 4, block=50).orderBy("prospect_id", "rank").collect()
+    got = knn_join(qs, refs, 4, metric=metric).orderBy("prospect_id", "rank").collect()
     for i in range(40):
-        d = np.sqrt(((X - Q[i]) ** 2).sum(1))
+        d = ((X - Q[i]) ** 2).sum(1) if metric == "euclidean" else np.abs(X - Q[i]).sum(1)
         exp = list(np.lexsort((np.arange(300), d))[:4])
         assert [r.row_id for r in got if r.prospect_id == 1000 + i] == exp
 
