@@ -300,6 +300,9 @@ class FeatureAssemblerModel(SaveableModel):
 PRESETS = {
     "final": {"scaled": ["duration", *CYCLICAL], "ordinal": ["housing"], "onehot": ["job"]},
     "wide": {"scaled": ["duration", *CYCLICAL], "ordinal": ["housing"], "onehot": ["job", "marital", "education"]},
+    # What is known before a call: everything but its duration.
+    "before_call": {"scaled": ["age", "balance", "campaign", *CYCLICAL], "ordinal": ["default", "housing", "loan"],
+                    "onehot": ["job", "marital", "education", "contact"]},
     "pruned": {"scaled": ["duration"], "ordinal": ["housing"], "onehot": ["job", "marital", "education"]},
 }
 TEXT_COLUMNS = ["job", "marital", "education", "default", "housing", "loan", "contact", "month"]

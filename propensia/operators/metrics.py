@@ -92,11 +92,12 @@ def _bucket(s: Column, buckets: int) -> Column:
 
 
 def running_sums(counts: DataFrame, by: Sequence[str], value_cols: Sequence[str], descending: bool,
-                 buckets: int = SCORE_BUCKETS) -> DataFrame:
+                 buckets: int = SCORE_BUCKETS, bucket: Column | None = None) -> DataFrame:
     """Add ``cum_<v>``: inclusive running sums of each value over scores ``s`` in the
     given direction, per group. Scores are taken as probabilities in [0, 1] for
-    bucketing; any value still orders correctly, only balance suffers."""
-    b = counts.withColumn("b", _bucket(_c("s"), buckets))
+    bucketing; any value still orders correctly, only balance suffers. ``bucket``, an
+    integer that never falls as ``s`` rises, suits values of another range."""
+    b = counts.withColumn("b", _bucket(_c("s"), buckets) if bucket is None else bucket)
     per_b = b.groupBy(*by, "b").agg(*[F.sum(v).alias(f"bt_{v}") for v in value_cols])
     order_b = F.desc("b") if descending else F.asc("b")
     w_b = Window.partitionBy(*by).orderBy(order_b).rowsBetween(Window.unboundedPreceding, -1)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensia.operators.cleaning import drop_missing_rows
+from propensia.session import stored
 from propensia.sources import tables
 from propensia.sources.ingest import clean_contacts
 
@@ -32,6 +33,7 @@ def known(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_and_apply(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Clean contacts split at the fitting cut-off: (older, newer)."""
-    c = clean(spark, data_dir)
+    """Clean contacts split at the fitting cut-off: (older, newer). They are cleaned once and
+    stored, as every step that is fitted reads them again."""
+    c = stored(clean(spark, data_dir), "clean-contacts")
     return c.where(fit_rows_filter()), c.where(~fit_rows_filter())

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propensia.operators import metrics
+from propensia.operators import calibration, metrics
 from propensia.plans.modelling import _tag
 from propensia.session import job_dir
 from propensia.sources import tables
@@ -57,6 +57,16 @@ def threshold_metrics(spark: SparkSession, data_dir: str, thresholds: Sequence[f
     return metrics.threshold_metrics(scores(spark, data_dir), BY_MODEL, thresholds)
 
 
+def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The subscription rate really seen at each logged probability, never falling as it rises."""
+    return calibration.isotonic_rates(scores(spark, data_dir), "model_name")
+
+
+def gains_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of subscribers reached by calling only the best-scored tenth, two tenths and so on."""
+    return calibration.gains_by_decile(scores(spark, data_dir), BY_MODEL)
+
+
 def metrics_by_campaign(spark: SparkSession, data_dir: str, model_name: str = "gbt_final_ros") -> DataFrame:
     """F1 and ROC AUC of one model per campaign of the scored contacts."""
     s = scores(spark, data_dir).where(F.col("model_name") == model_name)

@@ -11,7 +11,7 @@ import hashlib
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Model, Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,9 +27,8 @@ def _tag(data_dir: str) -> str:
     return hashlib.sha1(data_dir.encode()).hexdigest()[:12]
 
 
-def fitted_features(spark: SparkSession, data_dir: str, preset: str = "final") -> PipelineModel:
-    """The feature pipeline fitted on the fitting rows, saved and reloaded."""
-    fit, _ = fit_and_apply(spark, data_dir)
+def fitted_features(spark: SparkSession, data_dir: str, fit: DataFrame, preset: str = "final") -> PipelineModel:
+    """The feature pipeline fitted on ``fit``, saved and reloaded."""
     model = encoding.feature_pipeline(preset).fit(fit)
     path = job_dir(spark, "model_features", _tag(data_dir), preset)
     model.write().overwrite().save(path)
@@ -37,13 +36,13 @@ def fitted_features(spark: SparkSession, data_dir: str, preset: str = "final") -
 
 
 def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    feats = fitted_features(spark, data_dir)
+    feats = fitted_features(spark, data_dir, fit_and_apply(spark, data_dir)[0])
     return feats.transform(tables.prospects(spark, data_dir)).select("prospect_id", "feature_names", "features")
 
 
 def named_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    feats = fitted_features(spark, data_dir)
     fit, _ = fit_and_apply(spark, data_dir)
+    feats = fitted_features(spark, data_dir, fit)
     out = feats.transform(fit).select("row_id", "label", F.posexplode(F.arrays_zip("feature_names", "features")))
     return out.select("row_id", F.col("col.feature_names").alias("feature"), (F.col("pos") + 1).alias("position"),
                       F.col("col.features").alias("value"), "label")
@@ -122,8 +121,8 @@ def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- models ---
 
 def _fit_apply_features(spark: SparkSession, data_dir: str, preset: str = "final"):
-    feats = fitted_features(spark, data_dir, preset)
     fit, apply = fit_and_apply(spark, data_dir)
+    feats = fitted_features(spark, data_dir, fit, preset)
     return feats, feats.transform(fit), feats.transform(apply)
 
 
@@ -143,10 +142,17 @@ def logistic_regression(spark: SparkSession, data_dir: str, C: float = 1.0, bala
     return spark.createDataFrame(coefs, "feature string, coefficient double")
 
 
+def fitted_family(spark: SparkSession, data_dir: str, family: str, **params) -> tuple[PipelineModel, Model, DataFrame]:
+    """Feature steps and classifier fitted on the older contacts, and the newer contacts as they are."""
+    fit, apply = fit_and_apply(spark, data_dir)
+    feats = fitted_features(spark, data_dir, fit)
+    fit = models.in_fixed_order(stored(feats.transform(fit).select("row_id", "label", "features", "features_vec"), "fit-rows"))
+    return feats, models.make_classifier(family, **params).fit(fit), apply
+
+
 def _family(spark: SparkSession, data_dir: str, family: str, **params) -> DataFrame:
-    _, fit, apply = _fit_apply_features(spark, data_dir)
-    fit = models.in_fixed_order(stored(fit.select("row_id", "label", "features", "features_vec"), "fit-rows"))
-    return _scored(models.make_classifier(family, **params).fit(fit), apply)
+    feats, model, apply = fitted_family(spark, data_dir, family, **params)
+    return _scored(model, feats.transform(apply))
 
 
 def decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,8 +165,7 @@ def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _family(spark, data_dir, "gradient_boosting", n_trees=30, learning_rate=0.2, max_depth=4, subsample=0.9,
-                   seed=13)
+    return _family(spark, data_dir, "gradient_boosting", **DEFAULT_GBT)
 
 
 def svm_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,7 +192,7 @@ DEFAULT_GBT = {"n_trees": 30, "learning_rate": 0.2, "max_depth": 4, "subsample":
 def resampled_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Features, random oversampling (ratio 0.4) and boosted trees; the saved chain has no sampler."""
     fit, apply = fit_and_apply(spark, data_dir)
-    model = resampled_chain("final", oversampler(0.4), "gradient_boosting", **DEFAULT_GBT).fit(fit)
+    model = default_chain().fit(fit)
     path = out_dir or job_dir(spark, "models", _tag(data_dir), "resampled_model")
     model.write().overwrite().save(path)
     return _scored(model, apply)
@@ -198,11 +203,14 @@ def model_path(spark: SparkSession, data_dir: str, name: str) -> str:
     return job_dir(spark, "models", _tag(data_dir), fingerprint(spark, table_path(data_dir, "contacts")), name)
 
 
-def load_or_fit(spark: SparkSession, path: str, fit_rows: Callable[[], DataFrame]) -> PipelineModel:
-    """The default chain saved at ``path``; fitted and written first if there is none."""
+def default_chain() -> models.ResampledModel:
+    return resampled_chain("final", oversampler(0.4), "gradient_boosting", **DEFAULT_GBT)
+
+
+def load_or_fit(spark: SparkSession, path: str, fit_rows: Callable[[], DataFrame], chain=default_chain) -> PipelineModel:
+    """The chain saved at ``path``; fitted and written first if there is none."""
     if not path_exists(spark, f"{path}/metadata"):
-        chain = resampled_chain("final", oversampler(0.4), "gradient_boosting", **DEFAULT_GBT)
-        chain.fit(fit_rows()).write().overwrite().save(path)
+        chain().fit(fit_rows()).write().overwrite().save(path)
     return PipelineModel.load(path)
 
 
@@ -213,7 +221,7 @@ def saved_model(spark: SparkSession, data_dir: str) -> PipelineModel:
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     fit, apply = fit_and_apply(spark, data_dir)
-    model = resampled_chain("final", oversampler(0.4), "gradient_boosting", **DEFAULT_GBT).fit(fit)
+    model = default_chain().fit(fit)
     path = job_dir(spark, "models", _tag(data_dir), "roundtrip")
     model.write().overwrite().save(path)
     loaded = PipelineModel.load(path)

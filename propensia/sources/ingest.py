@@ -42,6 +42,11 @@ def normalise(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return df.select(*cols, label, *extra)
 
 
+def norm_features(df: DataFrame) -> DataFrame:
+    """``df`` with its text features stripped and lower-cased, blank as NULL."""
+    return df.withColumns({c: norm(df[c]) for c in TEXT_FEATURES})
+
+
 def clean_contacts(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One normalised row per row_id of a valid raw row."""
     valid = raw.where(invalid_reason(raw).isNull())
