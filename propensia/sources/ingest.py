@@ -48,9 +48,10 @@ def norm_features(df: DataFrame) -> DataFrame:
 
 
 def clean_contacts(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """One normalised row per row_id of a valid raw row."""
+    """One normalised row per row_id of a valid raw row. Copies are equal in every column, so
+    ``distinct`` finds them, which needs no sort."""
     valid = raw.where(invalid_reason(raw).isNull())
-    return normalise(valid, keep).dropDuplicates(["row_id"])
+    return normalise(valid, keep).distinct()
 
 
 def quarantine(raw: DataFrame) -> DataFrame:
