@@ -23,6 +23,24 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs``, stored, with a number of its own for each row in ``_row``: ids may be missing or repeated."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
+
+
+def one_of_each(rows: DataFrame, groups: DataFrame, group: str, key: str) -> DataFrame:
+    """``rows`` from ``numbered``, without their numbers, and with one row for each group.
+
+    ``groups`` has ``_row``, ``key`` and ``group``; rows that it doesn't hold all stay. The
+    row with the smallest key stays, one without a key only if no other has one, and of rows
+    that share the smallest key any one. All joins are by ``_row``, so large groups are spread.
+    """
+    groups = stored(groups.select("_row", F.col(key).alias("_key"), F.col(group).alias("_group")), "row-groups")
+    first = groups.groupBy("_group").agg(F.min(F.struct(F.col("_key").isNull().alias("none"), "_key", "_row")).alias("_first"))
+    gone = stored(groups.join(first.select("_first._row"), "_row", "left_anti").select("_row"), "dropped-rows")
+    return rows.join(gone, "_row", "left_anti").drop("_row")
+
+
 def single_spaced(text: Column) -> Column:
     """Every run of ASCII white space as one space; NULL as the empty text."""
     return F.regexp_replace(F.coalesce(text, F.lit("")), _LOOSE_SPACE, " ")

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propensia.llm.common import read, single_spaced, stored
+from propensia.llm.common import numbered, one_of_each, read, single_spaced, stored
 
 PREFIX_CHARS = 256
 #: 8 MB as bitmaps of 32,768 bits each, the unit of Spark's bitmap functions.
@@ -67,9 +67,14 @@ def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", c
 
 
 def without_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` without the rows that ``exact_duplicates`` drops, columns unchanged."""
-    gone = exact_duplicates(docs, key, text).where(~F.col("kept")).select(F.col(key).alias("_gone")).distinct()
-    return docs.join(gone, docs[key].eqNullSafe(gone["_gone"]), "left_anti")
+    """``docs`` with exactly one row for each text, columns unchanged.
+
+    Texts are compared as in ``exact_duplicates``, and the row with the smallest key stays.
+    Rows count one by one, also where keys are missing or repeated.
+    """
+    rows = numbered(docs)
+    copies = exact_duplicates(rows.select("_row", F.col(key).alias("_id"), text), "_row", text, carry=("_id",)).where("group_size > 1")
+    return one_of_each(rows, copies, "keep_id", "_id")
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:

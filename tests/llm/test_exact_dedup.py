@@ -21,5 +21,11 @@ def test_without_copies_keeps_columns_and_rows_without_id(spark):
     docs = spark.createDataFrame([(None, "a", "k", "g"), (2, "a", "k", "g"), (3, "b", "k", "g"), (None, "c", "k", "g")], SCHEMA)
     out = exact_dedup.without_copies(docs)
     assert out.columns == docs.columns
-    assert {(r[0], r[1]) for r in out.collect()} >= {(2, "a"), (3, "b")}
+    assert sorted((r[1], r[0]) for r in out.collect()) == [("a", 2), ("b", 3), ("c", None)]
     assert exact_dedup.without_copies(docs.limit(0)).count() == 0
+
+
+def test_one_row_of_each_text_stays_where_ids_are_repeated_or_missing(spark):
+    rows = [(5, "A"), (5, "B"), (3, "A"), (7, "C"), (7, "C"), (None, "D"), (None, "D"), (None, "E")]
+    out = exact_dedup.without_copies(spark.createDataFrame([(*r, "k", "g") for r in rows], SCHEMA))
+    assert sorted((r[1], r[0]) for r in out.collect()) == [("A", 3), ("B", 5), ("C", 7), ("D", None), ("E", None)]
