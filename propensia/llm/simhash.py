@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propensia.llm.common import read, stored
+from propensia.llm.common import numbered, one_of_each, read, stored
 
 SEED = 42
 #: Shingles whose bits are counted at a time; bounds the memory that a very long text takes.
@@ -189,6 +189,10 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each component: the one with the smallest id."""
-    gone = near_duplicates(docs).where("doc_id != component_id").select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
+    """``docs`` with exactly one row of each component: the one with the smallest id.
+
+    Rows count one by one, also where ids are missing or repeated.
+    """
+    rows = numbered(docs)
+    found = near_duplicates(rows.select("_row", "text"), "_row").select("_row", "component_id")
+    return one_of_each(rows, found.join(rows.select("_row", "doc_id"), "_row"), "component_id", "doc_id")

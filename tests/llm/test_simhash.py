@@ -76,3 +76,10 @@ def test_one_of_each_group_stays(spark):
     out = simhash.without_near_duplicates(docs)
     assert out.columns == docs.columns and sorted(r[0] for r in out.collect()) == [3, 9]
     assert simhash.without_near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_one_row_of_each_group_stays_where_ids_are_repeated_or_missing(spark):
+    texts = ["a b c d e", "f g h i", "k l m n", "o p q r"]
+    rows = [(5, 0), (5, 1), (3, 0), (7, 2), (7, 2), (None, 2), (None, 3), (None, 3)]
+    out = simhash.without_near_duplicates(spark.createDataFrame([(i, texts[t], "x") for i, t in rows], SCHEMA))
+    assert sorted((r[1], r[0]) for r in out.collect()) == [*zip(texts, [3, 5, 7, None])]
