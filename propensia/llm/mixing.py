@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from propensia.llm.common import read, stored, word_count
+from propensia.llm.common import numbered, read, stored, word_count
 
 Pattern = tuple[str | None, ...]
 
@@ -96,7 +96,7 @@ def route_words(patterns: dict[Pattern, int], targets: dict[str | None, float],
 def _fill(bucket: pd.DataFrame) -> pd.DataFrame:
     """Takes documents in seeded order, passing over those that no longer fit; then the
     smallest one left, if that brings the sum nearer."""
-    bucket, left, more = bucket.sort_values(["_order", "_key"]), bucket["_need"].max(), []
+    bucket, left, more = bucket.sort_values(["_order", "_size", "_key"]), bucket["_need"].max(), []
     for size in bucket["_size"]:
         more.append(int(0 < size <= left))
         left -= size * more[-1]
@@ -106,7 +106,7 @@ def _fill(bucket: pd.DataFrame) -> pd.DataFrame:
 
 
 def mix(docs: DataFrame, weights, key: str = "doc_id", sources: str = "sources", size: str = "size", share: float = 1.0,
-        most: int = 3, seed: int = 17) -> DataFrame:
+        most: int = 3, seed: int = 17, order: str | None = None) -> DataFrame:
     """One row per document: ``key``, ``size``, ``source_size``, ``target``, ``taken``.
 
     ``sources`` is an array of the sources a document belongs to (NULL is a source
@@ -117,12 +117,15 @@ def mix(docs: DataFrame, weights, key: str = "doc_id", sources: str = "sources",
     ``source_size`` and ``target`` sum over the document's sources. The same input and
     seed give the same mix, however the rows are partitioned.
 
-    Empty texts take part with size 0. Documents without any source aren't taken. Rows
-    that share their key are treated alike. An empty table gives an empty result.
+    Empty texts take part with size 0. Documents without any source aren't taken. Each row
+    is decided on its own, also where keys are missing or repeated; the column ``order``, by
+    default a hash of key and size, should then tell rows apart, as the seed shuffles rows by
+    it. An empty table gives an empty result.
     """
     own = F.array_sort(F.array_distinct(sources))
     docs = stored(docs.select(F.col(key).alias("_key"), F.coalesce(own, F.array().cast("array<string>")).alias("_sources"),
-                              F.coalesce(F.col(size).cast("long"), F.lit(0)).alias("_size")), "document-sizes")
+                              F.coalesce(F.col(size).cast("long"), F.lit(0)).alias("_size"),
+                              (F.col(order) if order else F.xxhash64(key, size)).alias("_order")), "document-sizes")
     found = docs.groupBy("_sources").agg(F.sum("_size").alias("words"), F.count(F.lit(1)).alias("n")).collect()
     patterns = {tuple(r["_sources"]): r["words"] for r in found}
     sizes: dict[str | None, int] = {}
@@ -139,8 +142,7 @@ def mix(docs: DataFrame, weights, key: str = "doc_id", sources: str = "sources",
         [(i, r["_sources"], *divmod(routed.get(tuple(r["_sources"]), 0), r["words"] or 1), math.ceil(math.sqrt(r["n"]) / 2),
           sum(sizes[s] for s in r["_sources"]), float(sum(targets[s] for s in r["_sources"]))) for i, r in enumerate(found)],
         "_pattern int, _sources array<string>, _times long, _rest long, _buckets long, _source_size long, _target double")
-    order = F.xxhash64(F.lit(seed), F.col("_key"))
-    dealt = docs.join(F.broadcast(plan), "_sources").withColumn("_order", order).withColumn(
+    dealt = docs.join(F.broadcast(plan), "_sources").withColumn("_order", F.xxhash64(F.lit(seed), "_order")).withColumn(
         "_bucket", F.pmod("_order", "_buckets"))
     upto = Window.partitionBy("_pattern").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     cut = dealt.where("_rest > 0").groupBy("_pattern", "_rest", "_bucket").agg(F.sum("_size").alias("words")).withColumn(
@@ -161,16 +163,20 @@ def cycled(sources: list[str | None]) -> list[float]:
     return [1.0 + i % 3 for i in range(len(sources))]
 
 
+def _measured(docs: DataFrame, key: str) -> DataFrame:
+    """What the mix needs of each document; ``content`` tells apart those that share an id or have none."""
+    return docs.select(key, F.array("source").alias("sources"), word_count(F.col("text")).alias("size"),
+                       F.xxhash64("doc_id", "text").alias("content"))
+
+
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mix of all documents by source, with weights 1, 2, 3, repeating."""
-    docs = read(spark, data_dir, "documents")
-    return mix(docs.select("doc_id", F.array("source").alias("sources"), word_count(F.col("text")).alias("size")), cycled)
+    return mix(_measured(read(spark, data_dir, "documents"), "doc_id"), cycled, order="content")
 
 
 def resampled(docs: DataFrame, weights=cycled, seed: int = 17) -> DataFrame:
     """``docs`` as the mix takes them: rows that aren't taken go, rows taken n times come n times."""
-    taken = mix(docs.select("doc_id", F.array("source").alias("sources"), word_count(F.col("text")).alias("size")),
-                weights, seed=seed).where("taken > 0").select(
-        F.col("doc_id").alias("_id"), (F.col("taken") / F.col("size")).cast("int").alias("_times")).distinct()
-    return docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_id"))).withColumn(
-        "_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(*[docs[c] for c in docs.columns])
+    rows = numbered(docs)
+    taken = mix(_measured(rows, "_row"), weights, "_row", seed=seed, order="content").where("taken > 0").select(
+        "_row", (F.col("taken") / F.col("size")).cast("int").alias("_times"))
+    return rows.join(taken, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).drop("_row", "_times", "_copy")

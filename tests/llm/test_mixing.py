@@ -47,3 +47,14 @@ def test_resampled_repeats_rows(spark):
     assert out.columns == docs.columns
     words = {r[0]: r[1] * 10 for r in out.groupBy("source").agg(F.count("*")).collect()}
     assert words == {"a": 1400, "b": 600}  # b stops at three times its size
+
+
+def test_each_row_gets_its_own_number_of_copies_where_ids_are_repeated_or_missing(spark):
+    ids = lambda i: None if i % 3 == 0 else i % 5
+    docs = spark.createDataFrame([(ids(i), f"{i} " + "w " * 9, "b" if i % 10 == 0 else "a") for i in range(600)],
+                                 "doc_id long, text string, source string")
+    copies = lambda d: {r["text"]: (r["source"], r["count"]) for r in mixing.resampled(d).groupBy("text", "source").count().collect()}
+    out = copies(docs)
+    assert max(n for _, n in out.values()) == 3
+    assert {s: sum(n for t, n in out.values() if t == s) for s in "ab"} == {"a": 420, "b": 180}  # b stops at three times its size
+    assert copies(docs.repartition(7)) == out
