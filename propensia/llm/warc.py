@@ -261,8 +261,9 @@ def archive_pages(pages: DataFrame, path: str, least: int = 0, key: str = "page_
 
     Of pages with equal payloads of at least ``least`` bytes, the one with the largest key
     becomes a response record; the others become revisit records that name it and hold no
-    payload. NULL payloads count as empty. Rows that share key and payload are alike. An
-    empty table adds no archive. Other columns are ignored.
+    payload. NULL payloads count as empty. Rows that share key and payload are alike. A key
+    may come with several payloads; key and digest together then tell which record a revisit
+    means. An empty table adds no archive. Other columns are ignored.
     """
     use_warc(pages.sparkSession)
     payload = F.coalesce(F.col(html), F.lit("")).cast("binary")
@@ -271,13 +272,14 @@ def archive_pages(pages: DataFrame, path: str, least: int = 0, key: str = "page_
     same = stored(digests.where(F.col("_bytes") >= least).groupBy("_sha1").agg(
         F.max("_key").alias("_first"), F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n"), "payload-groups")
     again = stored(digests.join(same, "_sha1").where("_key != _first").select(
-        F.col("_key").alias("_again"), "_first").distinct(), "revisits")
+        F.col("_key").alias("_again"), F.col("_sha1").alias("_same"), "_first").distinct(), "revisits")
     name = lambda c: F.concat(F.lit("urn:page:"), c.cast("string"))
     revisit = F.col("_first").isNotNull()
-    source.join(again, F.col("_key") == F.col("_again"), "left").select(
+    source.withColumn("_sha1", F.sha1("payload")).join(
+        again, (F.col("_key") == F.col("_again")) & (F.col("_sha1") == F.col("_same")), "left").select(
         name(F.col("_key")).alias("record_id"), F.when(revisit, "revisit").otherwise("response").alias("record_type"),
         F.col("_url").alias("target_uri"), name(F.col("_first")).alias("refers_to"),
-        base32(F.sha1("payload")).alias("payload_digest"), F.length("payload").cast("long").alias("payload_bytes"),
+        base32(F.col("_sha1")).alias("payload_digest"), F.length("payload").cast("long").alias("payload_bytes"),
         F.when(~revisit, F.col("payload")).alias("payload")).write.format("warc").mode("append").save(path)
 
 

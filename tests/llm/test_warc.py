@@ -47,3 +47,12 @@ def test_archives_of_other_programs(spark, tmp_path):
     table = spark.read.format("warc").load(f"file://{tmp_path}")
     assert sorted(len(r["payload"]) for r in table.collect()) == sorted(2 * [i * 40_000 for i in range(5)])
     assert [r["payload"] for r in table.where("record_id = 'urn:4'").collect()] == [b"E" * 160_000] * 2
+
+
+def test_a_page_with_several_payloads_keeps_them_all(spark, tmp_path):
+    rows = [(5, "A"), (5, "B"), (7, "A"), (6, "C"), (6, "D"), (8, "C"), (9, "D")]
+    warc.archive_pages(spark.createDataFrame([(i, "u", h, "") for i, h in rows], SCHEMA), f"file://{tmp_path}/archives")
+    out = spark.read.format("warc").load(f"file://{tmp_path}/archives").collect()
+    assert len(out) == len(rows)
+    assert sorted((r["record_id"], bytes(r["payload"])) for r in out if r["record_type"] == "response") == [
+        ("urn:page:5", b"B"), ("urn:page:7", b"A"), ("urn:page:8", b"C"), ("urn:page:9", b"D")]
