@@ -6,13 +6,14 @@ Reading plans one partition for each file. A record's headers are parsed first;
 and other header columns, pushed down by Spark where
 ``spark.sql.python.filterPushdown.enabled`` is set, then decide whether its payload
 is decoded at all. The option ``payload`` = ``false`` never decodes one. Records may be
-plain or gzip members. Members written here say how long they are (the gzip extra field
-``sl``), so an unwanted one is stepped over without being inflated.
+plain or gzipped, one or many to a gzip member. Members written here say how long they are
+(the gzip extra field ``sl``), so an unwanted one is stepped over without being inflated.
 """
 
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import struct
 import time
@@ -75,10 +76,14 @@ def record_bytes(row: Row) -> bytes:
 
 
 class _Records:
-    """Steps through an archive: ``next()`` gives a record's headers, ``block()`` the content behind them."""
+    """Steps through an archive: ``next()`` gives a record's headers, ``block()`` the content behind them.
+
+    From the first gzip member on that doesn't say that it holds one record of a known
+    length, the archive is read as one stream, however its records lie in members.
+    """
 
     def __init__(self, file):
-        self.file, self.at = file, 0
+        self.file, self.at, self.stream = file, 0, None
 
     def _more(self) -> bytes:
         """The next decoded bytes of this record, empty at the end of a gzip member."""
@@ -92,15 +97,42 @@ class _Records:
                 return data
         return b""
 
+    def _parse(self, lines: list[bytes]) -> dict[str, str]:
+        fields = (line.decode("utf-8", "replace").partition(":") for line in lines[1:])
+        self.headers = {name.strip().lower(): value.strip() for name, _, value in fields}
+        self.left = int(self.headers["content-length"])
+        return self.headers
+
+    def _streamed(self) -> dict[str, str] | None:
+        """The headers of the next record in the stream."""
+        if self.stream is None:
+            self.file.seek(self.at)
+            self.stream = gzip.GzipFile(fileobj=self.file, mode="rb")
+        while (line := self.stream.readline()) and not line.strip():
+            pass
+        if not line:
+            return None
+        lines = []
+        while line.strip():
+            lines.append(line)
+            line = self.stream.readline()
+        if not line:
+            raise ValueError("an archive holds a record without complete headers")
+        return self._parse(lines)
+
     def next(self) -> dict[str, str] | None:
+        if self.stream:
+            return self._streamed()
         self.file.seek(self.at)
         start = self.file.read(4096)
         if not start:
             return None
         self.unzip = zlib.decompressobj(31) if start[:2] == b"\x1f\x8b" else None
-        self.known = 0
+        self.known = whole = 0
         if self.unzip and start[3] & 4 and start[12:14] == b"sl":
-            self.known = struct.unpack("<I", start[16:20])[0]
+            self.known, whole = struct.unpack("<II", start[16:24])
+        if self.unzip and not self.known:
+            return self._streamed()
         self.seen = self.unzip.decompress(start) if self.unzip else start
         while BREAK not in self.seen:
             more = self._more()
@@ -108,13 +140,20 @@ class _Records:
                 raise ValueError("an archive holds a record without complete headers")
             self.seen += more
         head, _, self.seen = self.seen.partition(BREAK)
-        lines = (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n")[1:])
-        self.headers = {name.strip().lower(): value.strip() for name, _, value in lines}
+        self._parse(head.split(b"\r\n"))
         self.body_at = self.at + len(head) + len(BREAK)
+        if self.unzip and (len(head) + self.left + 2 * len(BREAK)) & 0xFFFFFFFF != whole:
+            return self._streamed()  # more than this record is in the member
         return self.headers
 
     def block(self) -> bytes:
-        length, parts, held = int(self.headers["content-length"]), [self.seen], len(self.seen)
+        if self.stream:
+            data = self.stream.read(self.left)
+            if len(data) < self.left:
+                raise ValueError("an archive ends within a record")
+            self.left = 0
+            return data
+        length, parts, held = self.left, [self.seen], len(self.seen)
         while held < length:
             parts.append(self._more())
             if not parts[-1]:
@@ -124,14 +163,16 @@ class _Records:
 
     def skip(self) -> None:
         """Moves on to the next record, decoding nothing more than it must."""
-        if self.unzip is None:
-            self.at = self.body_at + int(self.headers["content-length"]) + len(BREAK)
-        elif self.known:
-            self.at += self.known
+        if self.stream:
+            while self.left:
+                data = self.stream.read(min(self.left, CHUNK))
+                if not data:
+                    raise ValueError("an archive ends within a record")
+                self.left -= len(data)
+        elif self.unzip is None:
+            self.at = self.body_at + self.left + len(BREAK)
         else:
-            while self._more():
-                pass
-            self.at = self.file.tell() - len(self.unzip.unused_data)
+            self.at += self.known
 
 
 @dataclass
@@ -178,11 +219,13 @@ class WarcReader(DataSourceReader):
                 row["payload_digest"] = row["payload_digest"] and row["payload_digest"].removeprefix("sha1:")
                 if self._wanted(row):
                     row |= {"payload": None, "payload_bytes": int(headers.get("warc-payload-length", -1))}
-                    if self.payload and row["record_type"] == "response":
+                    if self.payload and row["record_type"] != "revisit":
                         payload = records.block()
                         if headers.get("content-type", "").startswith("application/http"):
                             payload = payload.partition(BREAK)[2]
-                        if row["payload_digest"] and payload_digest(payload) != row["payload_digest"]:
+                        # Other hashes than SHA-1 in base 32, and digests of a payload in segments, can't be compared.
+                        if len(row["payload_digest"] or "") == 32 and "warc-segment-number" not in headers and payload_digest(
+                                payload) != row["payload_digest"]:
                             raise ValueError(f"the payload of {row['record_id']} doesn't have the digest that its headers name")
                         row |= {"payload": payload, "payload_bytes": len(payload)}
                         held += len(payload)

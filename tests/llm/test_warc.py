@@ -56,3 +56,20 @@ def test_a_page_with_several_payloads_keeps_them_all(spark, tmp_path):
     assert len(out) == len(rows)
     assert sorted((r["record_id"], bytes(r["payload"])) for r in out if r["record_type"] == "response") == [
         ("urn:page:5", b"B"), ("urn:page:7", b"A"), ("urn:page:8", b"C"), ("urn:page:9", b"D")]
+
+
+def test_all_kinds_of_records_however_they_are_packed(spark, tmp_path):
+    kinds = ["warcinfo", "request", "response", "resource", "metadata", "conversion"]
+    record = lambda kind, body: (f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:{kind}>\r\n"
+                                 f"Content-Type: text/plain\r\nContent-Length: {len(body)}\r\n\r\n").encode() + body + b"\r\n\r\n"
+    bodies = {kind: f"{kind}\r\n\r\n".encode() * 20_000 for kind in kinds}
+    records = [record(*b) for b in bodies.items()]
+    whole = b"".join(records)
+    (tmp_path / "one.warc.gz").write_bytes(gzip.compress(whole))
+    (tmp_path / "cut.warc.gz").write_bytes(b"".join(gzip.compress(whole[i:i + 70_001]) for i in range(0, len(whole), 70_001)))
+    (tmp_path / "each.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    (tmp_path / "plain.warc").write_bytes(whole)
+    warc.use_warc(spark)
+    table = spark.read.format("warc").load(f"file://{tmp_path}")
+    assert sorted((r["record_type"], bytes(r["payload"])) for r in table.collect()) == sorted([*bodies.items()] * 4)
+    assert [bytes(r["payload"]) for r in table.where("record_type = 'conversion'").collect()] == [bodies["conversion"]] * 4
