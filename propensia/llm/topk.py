@@ -57,7 +57,11 @@ class BallTree:
 
 def search(tree: BallTree, vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, own: np.ndarray, floor: np.ndarray,
            k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Scores and ids of each query's k best vectors that reach its ``floor``; -inf where there are fewer."""
+    """Scores and ids of each query's k best ids that reach its ``floor``; -inf where there are fewer.
+
+    An id with several vectors counts once, by the best of them.
+    """
+    repeated = len(np.unique(ids)) < len(ids)
     best, who = np.full((len(queries), k), -np.inf), np.full((len(queries), k), np.iinfo(np.int64).max)
     nodes = np.array(list(tree.leaves))
     bounds = tree.bounds(queries)[:, nodes]
@@ -75,6 +79,10 @@ def search(tree: BallTree, vectors: np.ndarray, ids: np.ndarray, queries: np.nda
             scores[own[at][:, None] == ids[rows]] = -np.inf
             scores = np.concatenate([best[at], scores], axis=1)
             names = np.concatenate([who[at], np.broadcast_to(ids[rows], (len(at), len(rows)))], axis=1)
+            if repeated:
+                by_id = np.lexsort((-scores, names), axis=1)
+                scores, names = np.take_along_axis(scores, by_id, 1), np.take_along_axis(names, by_id, 1)
+                scores[:, 1:][names[:, 1:] == names[:, :-1]] = -np.inf
             top = np.lexsort((names, -scores), axis=1)[:, :k]
             best[at], who[at] = np.take_along_axis(scores, top, 1), np.take_along_axis(names, top, 1)
     return best, who
@@ -95,17 +103,19 @@ def _search_shard(k: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame
 
 
 def top_k(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
-    """(query_id, rank, vec_id, score): each query's ``k`` vectors of largest inner product, all if fewer.
+    """(query_id, rank, vec_id, score): each query's ``k`` ids of largest inner product, all if fewer.
 
     Both tables have ``id`` (an integer) and ``vector`` (an array of integers, in absolute
     value below 2^20, so that products are exact). Ties go to the smaller id. Vectors with
-    the query's own id are no candidates. Only vectors of a query's length are compared
+    the query's own id are no candidates. An id that occurs several times, in either table,
+    counts once: its score is the largest that any of its vectors reaches. Only vectors of
+    a query's length are compared
     with it. Vectors that are NULL, empty or hold NULL take no part. No queries or no
     vectors give an empty result.
     """
     sound = "id is not null and size(vector) > 0 and forall(vector, x -> x is not null)"
-    vectors = stored(vectors.select("id", "vector").where(sound), "vectors")
-    queries = stored(queries.select("id", "vector").where(sound), "queries")
+    vectors = stored(vectors.select("id", "vector").where(sound).distinct(), "vectors")
+    queries = stored(queries.select("id", "vector").where(sound).distinct(), "queries")
     shards = max(1, math.ceil(vectors.count() / SHARD_VECTORS))
     blocks = max(1, math.ceil(queries.count() / BLOCK_QUERIES))
     deal = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
@@ -118,13 +128,14 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
     def searched(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*keys).cogroup(dealt).applyInPandas(_search_shard(k), "query_id long, vec_id long, score long")
 
-    first = stored(searched(asked.withColumn("shard", F.col("home")).withColumn("floor", F.lit(float("-inf")))), "first-scores")
+    best = lambda found: found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    first = stored(best(searched(asked.withColumn("shard", F.col("home")).withColumn("floor", F.lit(float("-inf"))))), "first-scores")
     kth = first.groupBy(F.col("query_id").alias("id")).agg(
         F.when(F.count(F.lit(1)) >= k, F.min("score").cast("double")).alias("kth"))
     rest = asked.join(kth, "id", "left").withColumn("floor", F.coalesce("kth", F.lit(float("-inf")))).withColumn(
         "shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).where("shard != home")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return first.union(searched(rest)).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+    return best(first.union(searched(rest))).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score")
 
 

@@ -28,3 +28,20 @@ def test_best_products_against_brute_force(spark, monkeypatch, spread):
 def test_no_rows(spark):
     table = spark.createDataFrame([], SCHEMA)
     assert topk.top_k(table, table).count() == 0
+
+
+def test_repeated_ids_count_once_by_their_best_vector(spark, monkeypatch):
+    monkeypatch.setattr(topk, "SHARD_VECTORS", 100)
+    rng = np.random.default_rng(6)
+    rows = [(i % 120, v.tolist(), "") for i, v in enumerate(rng.integers(-50, 51, (300, 4)))]
+    table = spark.createDataFrame(rows + rows[:150], SCHEMA)
+    got: dict[int, list] = {}
+    for r in topk.top_k(table.where("id < 20"), table, 5).orderBy("query_id", "rank").collect():
+        got.setdefault(r["query_id"], []).append((r["vec_id"], r["score"]))
+    for q in range(20):
+        best: dict[int, int] = {}
+        for a in (v for i, v, _ in rows if i == q):
+            for i, b, _ in rows:
+                if i != q:
+                    best[i] = max(best.get(i, -10**9), int(np.dot(a, b)))
+        assert got[q] == sorted(best.items(), key=lambda x: (-x[1], x[0]))[:5]
