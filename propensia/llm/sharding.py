@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensia.llm.common import read, stored
+from propensia.session import scratch_dir
 
 #: Bits by which the directory grows where buckets are still too large.
 STEP = 6
@@ -24,6 +25,10 @@ def _prefix(hashed: Column, bits: Column | int) -> Column:
     return F.substring(F.lpad(F.bin(hashed), 64, "0"), F.lit(1), F.lit(bits) if isinstance(bits, int) else bits)
 
 
+def _hash(key: str, text: str) -> Column:
+    return F.xxhash64(F.lit("shard"), F.col(key), F.col(text))
+
+
 def assign_shards(docs: DataFrame, limit: int, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: ``key``, ``bytes``, ``shard``, ``shard_bytes``.
 
@@ -35,7 +40,7 @@ def assign_shards(docs: DataFrame, limit: int, key: str = "doc_id", text: str =
     """
     sized = stored(docs.select(
         F.col(key).alias("_key"), F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("_bytes"),
-        F.xxhash64(F.lit("shard"), F.col(key), F.col(text)).alias("_hash")), "document-hashes")
+        _hash(key, text).alias("_hash")), "document-hashes")
     total = sized.agg(F.sum("_bytes")).first()[0] or 0
     depth, above = max(0, math.ceil(math.log2(max(1, total / limit)))) + STEP, 0
     open_, closed = sized, None
@@ -59,12 +64,23 @@ def assign_shards(docs: DataFrame, limit: int, key: str = "doc_id", text: str =
 
 
 def document_shards(spark: SparkSession, data_dir: str, limit: int = SHARD_BYTES) -> DataFrame:
-    """The shard of every document, at most 1 MB of text each."""
-    return assign_shards(read(spark, data_dir, "documents"), limit)
+    """Writes all documents in shards of at most 1 MB of text and tells where each was read back."""
+    docs, path = read(spark, data_dir, "documents").select("doc_id", "text"), scratch_dir(spark, "shards")
+    write_shards(docs, path, limit)
+    rows = spark.read.schema(docs.schema.add("shard", "string")).parquet(path).select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("bytes"), F.substring("shard", 2, 64).alias("shard"))
+    return rows.join(rows.groupBy("shard").agg(F.sum("bytes").alias("shard_bytes")), "shard").select(
+        "doc_id", "bytes", "shard", "shard_bytes")
 
 
 def write_shards(docs: DataFrame, path: str, limit: int, key: str = "doc_id", text: str = "text") -> None:
-    """Writes ``docs`` to ``path`` as Parquet, one folder ``shard=...`` for each shard."""
-    where = assign_shards(docs, limit, key, text).select(F.col(key).alias("_key"), F.concat(F.lit("b"), "shard").alias("shard"))
-    docs.drop("shard").join(where.distinct(), docs[key].eqNullSafe(where["_key"])).drop("_key").repartition("shard").write.partitionBy(
-        "shard").parquet(path)
+    """Writes ``docs`` to ``path`` as Parquet, one folder ``shard=...`` for each shard.
+
+    Each row finds its shard by its own hash, so keys may be missing or repeated.
+    """
+    shards = stored(assign_shards(docs, limit, key, text).select(F.col("shard").alias("_shard")).distinct(), "shards")
+    least = shards.agg(F.min(F.length("_shard"))).first()[0] or 0
+    # No shard's prefix begins another's, so exactly one fits a hash.
+    fits = (F.substring("_bits", 1, least) == F.substring("_shard", 1, least)) & F.col("_bits").startswith(F.col("_shard"))
+    docs.withColumn("_bits", _prefix(_hash(key, text), 64)).drop("shard").join(shards, fits).withColumn(
+        "shard", F.concat(F.lit("b"), "_shard")).drop("_bits", "_shard").repartition("shard").write.partitionBy("shard").parquet(path)

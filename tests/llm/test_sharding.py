@@ -29,3 +29,11 @@ def test_written_shards_hold_every_row(spark, tmp_path):
     sharding.write_shards(docs, f"file://{tmp_path}/shards", 2000)
     back = spark.read.parquet(f"file://{tmp_path}/shards")
     assert back.count() == 200 and back.select("shard").distinct().count() >= 10
+
+
+def test_rows_with_missing_or_repeated_ids_are_written_once(spark, tmp_path):
+    rows = [(None if i % 3 else i % 4, f"{i:0100}") for i in range(300)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    out = sharding.document_shards(spark, str(tmp_path), 2000).collect()
+    assert len(out) == 300 and len({r["shard"] for r in out}) >= 15
+    assert all(r["bytes"] == 100 and r["shard_bytes"] <= 2000 for r in out)
