@@ -109,9 +109,8 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
     value below 2^20, so that products are exact). Ties go to the smaller id. Vectors with
     the query's own id are no candidates. An id that occurs several times, in either table,
     counts once: its score is the largest that any of its vectors reaches. Only vectors of
-    a query's length are compared
-    with it. Vectors that are NULL, empty or hold NULL take no part. No queries or no
-    vectors give an empty result.
+    a query's length are compared with it. Vectors that are NULL, empty or hold NULL take no
+    part. No queries or no vectors give an empty result.
     """
     sound = "id is not null and size(vector) > 0 and forall(vector, x -> x is not null)"
     vectors = stored(vectors.select("id", "vector").where(sound).distinct(), "vectors")
