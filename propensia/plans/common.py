@@ -22,14 +22,15 @@ def fit_rows_filter(column: str = "called_at") -> Column:
     return F.col(column) < F.timestamp_seconds(F.lit(FIT_CUTOFF_EPOCH))
 
 
-def clean(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Valid contacts, one per row_id, text normalised, label 0/1."""
-    return clean_contacts(tables.contacts(spark, data_dir), keep)
+def clean(spark: SparkSession, data_dir: str, *columns: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Valid contacts, one per row_id, text normalised, label 0/1. Naming the columns needed beside
+    ``row_id`` spares reading and comparing the others."""
+    return clean_contacts(tables.contacts(spark, data_dir), keep, columns or None)
 
 
-def known(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean contacts whose job and education are known."""
-    return drop_missing_rows(clean(spark, data_dir), ["job", "education"])
+def known(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Clean contacts whose job and education are known; ``columns`` as for ``clean``."""
+    return drop_missing_rows(clean(spark, data_dir, *columns, *(["job", "education"] if columns else [])), ["job", "education"])
 
 
 def fit_and_apply(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

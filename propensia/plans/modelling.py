@@ -71,8 +71,8 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def robust_scale(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = clean(spark, data_dir)
     cols = ["duration", "age", "balance", "campaign"]
+    rows = clean(spark, data_dir, "called_at", *cols)
     fit = rows.where(fit_rows_filter())
     imp = MedianImputer(inputCols=cols).fit(fit)
     scaler = encoding.RobustScaler(inputCols=cols, outputCols=[f"{c}_scaled" for c in cols]).fit(imp.transform(fit))
@@ -85,37 +85,37 @@ def cyclical_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cyclical_encode_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = clean(spark, data_dir).where(F.col("month").isNull() | F.col("month").isin(encoding.MONTHS))
+    rows = clean(spark, data_dir, "day", "month").where(F.col("month").isNull() | F.col("month").isin(encoding.MONTHS))
     return encoding.CyclicalEncoder(offset=0, strict=True).transform(rows).select("row_id", *encoding.CYCLICAL)
 
 
 # ------------------------------------------------------------- splitting ---
 
 def stratified_split(spark: SparkSession, data_dir: str, test_size: float = 0.3, seed: int = 13) -> DataFrame:
-    return splitting.stratified_split(clean(spark, data_dir).select("row_id", "label"), "label", test_size, seed)
+    return splitting.stratified_split(clean(spark, data_dir, "label"), "label", test_size, seed)
 
 
 def stratified_kfold(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 13) -> DataFrame:
-    return splitting.stratified_kfold(clean(spark, data_dir).select("row_id", "label"), k, "label", seed)
+    return splitting.stratified_kfold(clean(spark, data_dir, "label"), k, "label", seed)
 
 
 def kfold(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 13) -> DataFrame:
-    return splitting.kfold(clean(spark, data_dir).select("row_id", "label"), k, seed)
+    return splitting.kfold(clean(spark, data_dir, "label"), k, seed)
 
 
 def random_oversample(spark: SparkSession, data_dir: str, ratio=0.4, seed: int = 13) -> DataFrame:
-    rows = clean(spark, data_dir).select("row_id", "label")
+    rows = clean(spark, data_dir, "label")
     return resampling.random_oversample(rows, "label", ratio, seed).select("row_id", "source_id", "label", "synthetic")
 
 
 def random_undersample(spark: SparkSession, data_dir: str, ratio=0.4, replacement: bool = False,
                        seed: int = 13) -> DataFrame:
-    rows = clean(spark, data_dir).select("row_id", "label")
+    rows = clean(spark, data_dir, "label")
     return resampling.random_undersample(rows, "label", ratio, replacement, seed).select("row_id", "draw", "label")
 
 
 def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    return resampling.balanced_class_weights(clean(spark, data_dir).select("row_id", "label"))
+    return resampling.balanced_class_weights(clean(spark, data_dir, "label"))
 
 
 # ---------------------------------------------------------------- models ---

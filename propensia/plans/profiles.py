@@ -11,16 +11,19 @@ from propensia.session import table_path
 from propensia.sources import tables
 from propensia.sources.schemas import FEATURES
 
+MEASURED = ["age", "balance", "duration", "campaign", "day"]
+
 
 def rate_by_segment(spark: SparkSession, data_dir: str, column: str = "job") -> DataFrame:
     """Which segments to prioritise: positive rate per level of ``column``."""
-    return profiling.rate_by_segment(known(spark, data_dir), column).select(
+    return profiling.rate_by_segment(known(spark, data_dir, column, "label"), column).select(
         "level", "rows", "positives", "rate", "rank"
     )
 
 
 def rate_by_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.rate_by_campaign(clean(spark, data_dir), tables.campaigns(spark, data_dir))
+    return profiling.rate_by_campaign(clean(spark, data_dir, "campaign_id", "called_at", "loaded_at", "label"),
+                                      tables.campaigns(spark, data_dir))
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,36 +35,36 @@ def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.distinct_counts(clean(spark, data_dir), [*FEATURES, "label"])
+    return profiling.distinct_counts(clean(spark, data_dir, *FEATURES, "label"), [*FEATURES, "label"])
 
 
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     cols = ["job", "marital", "education", "default", "housing", "loan", "contact", "month", "day", "label"]
-    return profiling.value_counts(clean(spark, data_dir), cols)
+    return profiling.value_counts(clean(spark, data_dir, *cols), cols)
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.class_balance(clean(spark, data_dir))
+    return profiling.class_balance(clean(spark, data_dir, "label"))
 
 
 def box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.box_summary(clean(spark, data_dir), ["age", "balance", "duration", "campaign", "day"])
+    return profiling.box_summary(clean(spark, data_dir, *MEASURED), MEASURED)
 
 
 def box_summary_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.box_summary(
-        clean(spark, data_dir), ["age", "balance", "duration", "campaign", "day"], by=["label"]
+        clean(spark, data_dir, *MEASURED, "label"), MEASURED, by=["label"]
     )
 
 
 def box_summary_approx(spark: SparkSession, data_dir: str, accuracy: int = 20000) -> DataFrame:
     return profiling.box_summary(
-        clean(spark, data_dir), ["age", "balance", "duration", "campaign", "day"], approx_accuracy=accuracy
+        clean(spark, data_dir, *MEASURED), MEASURED, approx_accuracy=accuracy
     )
 
 
 def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.iqr_outliers(clean(spark, data_dir), ["age", "balance", "duration", "campaign", "day"])
+    return profiling.iqr_outliers(clean(spark, data_dir, *MEASURED), MEASURED)
 
 
 def sentinel_to_null(spark: SparkSession, data_dir: str, sentinel: str = "unknown") -> DataFrame:

@@ -10,6 +10,8 @@ Invalid rows go to a quarantine table with the reason.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,11 +49,17 @@ def norm_features(df: DataFrame) -> DataFrame:
     return df.withColumns({c: norm(df[c]) for c in TEXT_FEATURES})
 
 
-def clean_contacts(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def clean_contacts(raw: DataFrame, keep: tuple[str, ...] = (), columns: Sequence[str] | None = None) -> DataFrame:
     """One normalised row per row_id of a valid raw row. Copies are equal in every column, so
-    ``distinct`` finds them, which needs no sort."""
-    valid = raw.where(invalid_reason(raw).isNull())
-    return normalise(valid, keep).distinct()
+    ``distinct`` finds them, which needs no sort.
+
+    ``columns`` names what else is wanted beside ``row_id``. The others are then neither read nor
+    compared, which no optimiser could tell from ``distinct`` over all of them.
+    """
+    rows = normalise(raw.where(invalid_reason(raw).isNull()), keep)
+    if columns is not None:
+        rows = rows.select("row_id", *[F.col(f"`{c}`") for c in dict.fromkeys(columns) if c != "row_id"])
+    return rows.distinct()
 
 
 def quarantine(raw: DataFrame) -> DataFrame:

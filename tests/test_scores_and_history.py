@@ -6,6 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from propensia.operators import calibration, drift, history
+from propensia.plans.common import clean
 from propensia.plans import jobs
 from propensia.sources.schemas import CONTACTS, OUTCOME_UPDATES
 
@@ -107,3 +108,30 @@ def test_corrections_are_merged_in_place(spark, tmp_path):
     assert apply([(1, 1, " YES", 3), (2, 1, "no", 2), (5, 3, "yes", 3), (6, 3, "no", 3)])[2] == (3, 0, "update", 6, 2)
     assert files(1) == january and files(2) != february
     assert spark.read.parquet(f"{out}/contacts_current").where(F.col("called_at").isNotNull()).count() == 3
+
+
+def test_corrections_in_any_batches_give_the_same_table(spark, tmp_path):
+    data = str(tmp_path / "data")
+    rows = [tuple(({f.name: None for f in CONTACTS} | {"row_id": i, "customer_id": i, "called_at": START, "loaded_at": START, "y": "no"})[f.name]
+                  for f in CONTACTS) for i in range(6)]
+    spark.createDataFrame(rows, CONTACTS).write.parquet(f"{data}/contacts.parquet")
+    updates = [(1, 1, "yes", 9), (2, 1, "no", 3), (3, 2, "no", 1), (4, 2, "yes", 1), (5, 3, "maybe", 8), (6, 3, "yes", 2), (7, 9, "yes", 2)]
+    orders = [[updates], [updates[:1], updates[1:4], updates[4:], updates[:2]], [updates[3:], updates[1:], updates[::-1]]]
+    tables = []
+    for n, batches in enumerate(orders):
+        for batch in batches:
+            spark.createDataFrame([(u, i, y, START + dt.timedelta(days=d), "branch") for u, i, y, d in batch], OUTCOME_UPDATES).write.mode(
+                "overwrite").parquet(f"{data}/outcome_updates.parquet")
+            found = jobs.upsert_outcomes(spark, data, str(tmp_path / f"out{n}"))
+        tables.append([tuple(r) for r in found.orderBy("row_id").collect()])
+    assert tables[0] == tables[1] == tables[2]
+    assert tables[0][1:4] == [(1, 1, "update", 1, 2), (2, 1, "update", 4, 2), (3, 1, "update", 6, 1)]
+
+
+def test_few_columns_give_the_same_clean_rows(spark, data_root):
+    data = f"{data_root}/odd"
+    whole = clean(spark, data)
+    for columns in (("label",), ("duration", "job", "called_at")):
+        narrow = clean(spark, data, *columns)
+        assert narrow.columns == ["row_id", *columns]
+        assert narrow.exceptAll(whole.select("row_id", *columns)).isEmpty() and narrow.count() == whole.count()
