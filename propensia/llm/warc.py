@@ -37,6 +37,8 @@ SCHEMA = ("record_id string, record_type string, target_uri string, refers_to st
 #: Columns and the header fields that hold them.
 FIELDS = {"record_id": "warc-record-id", "record_type": "warc-type", "target_uri": "warc-target-uri",
           "refers_to": "warc-refers-to", "payload_digest": "warc-payload-digest"}
+#: Says of a revisit that its payload equals that of the record it refers to.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 BREAK = b"\r\n\r\n"
 CHUNK = 1 << 16
 BATCH_BYTES = 8 << 20
@@ -62,7 +64,7 @@ def record_bytes(row: Row) -> bytes:
     head = "WARC/1.1\r\n" + "".join([
         _line("WARC-Type", row["record_type"]), _line("WARC-Record-ID", angled("record_id")),
         _line("WARC-Date", time.strftime("%Y-%m-%dT%H:%M:%SZ", time.gmtime())), _line("WARC-Target-URI", row["target_uri"]),
-        _line("WARC-Refers-To", angled("refers_to")),
+        _line("WARC-Refers-To", angled("refers_to")), _line("WARC-Profile", SAME_PAYLOAD if row["record_type"] == "revisit" else None),
         _line("WARC-Payload-Digest", row["payload_digest"] and "sha1:" + row["payload_digest"]),
         _line("WARC-Payload-Length", row["payload_bytes"]), _line("Content-Type", "application/http; msgtype=response"),
         _line("Content-Length", len(block))]) + "\r\n"
@@ -205,7 +207,9 @@ class WarcReader(DataSourceReader):
                 return False
         return True
 
-    def read(self, partition: ArchiveFile) -> Iterator[pa.RecordBatch]:
+    def read(self, partition: ArchiveFile | None) -> Iterator[pa.RecordBatch]:
+        if partition is None:  # a folder without archives has no partitions
+            return
         schema = pa.schema([(n, pa.int64() if n == "payload_bytes" else pa.binary() if n == "payload" else pa.string())
                             for n in [*FIELDS, "payload_bytes", "payload"]])
         system, _ = fs.FileSystem.from_uri(self.path)

@@ -36,6 +36,15 @@ def test_small_payloads_can_be_left_whole_and_no_pages_add_nothing(spark, tmp_pa
     assert spark.read.format("warc").load(path).where("record_type = 'response'").count() == len(ROWS)
 
 
+def test_an_empty_table_and_the_profile_of_revisits(spark, tmp_path):
+    pages = spark.createDataFrame([(*r, "") for r in ROWS], SCHEMA)
+    pages.limit(0).write.parquet(f"{tmp_path}/data/pages.parquet")
+    assert warc.archived_pages(spark, f"{tmp_path}/data").collect() == []
+    revisit = warc.record_bytes({"record_type": "revisit", "record_id": "urn:1", "target_uri": "u", "refers_to": "urn:2",
+                                 "payload_digest": "x", "payload_bytes": 3, "payload": None})
+    assert b"WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest\r\n" in gzip.decompress(revisit)
+
+
 def test_archives_of_other_programs(spark, tmp_path):
     """Plain records, and gzip members that don't say how long they are."""
     record = lambda i, body: (f"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:{i}>\r\n"
