@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from propensia.operators import encoding, metrics, models, resampling, splitting
 from propensia.plans.common import clean, fit_and_apply, fit_rows_filter
 from propensia.plans.jobs import prepared_rows
-from propensia.plans.modelling import DEFAULT_GBT, _tag, load_or_fit, model_path, oversampler, resampled_chain
+from propensia.plans.modelling import _tag, oversampler, resampled_chain
 from propensia.plans.neighbors import near_miss, smote, tomek_links
+from propensia.plans.search import tuned_model
 from propensia.session import job_dir
 from propensia.sources import tables
 
@@ -142,17 +143,10 @@ def compare_samplers(spark: SparkSession, data_dir: str, seed: int = 13) -> Data
     return sizes.join(cc, "sampler").join(auc, "sampler")
 
 
-def shipped_model(spark: SparkSession, data_dir: str, seed: int = 13) -> PipelineModel:
-    """The saved chain fitted on the prepared train split (features, oversampling, boosted
-    trees); fitted and written first when absent."""
-    return load_or_fit(spark, model_path(spark, data_dir, f"shipped-{seed}"),
-                       lambda: prepared_rows(spark, data_dir, seed).where(F.col("split") == "train"))
-
-
 def evaluate_holdout(spark: SparkSession, data_dir: str, seed: int = 13, out_dir: str | None = None) -> DataFrame:
-    """Scores of the held-out test rows by the saved model, with the metrics,
+    """Scores of the held-out test rows by the saved tuned model, with the metrics,
     confusion matrix and per-class report written alongside."""
-    model = shipped_model(spark, data_dir, seed)
+    model = tuned_model(spark, data_dir, seed)
     test = prepared_rows(spark, data_dir, seed).where(F.col("split") == "test")
     scored = models.score(model, test).select("row_id", "label", "probability", "prediction").persist()
     out = out_dir or job_dir(spark, "holdout", _tag(data_dir))
@@ -172,7 +166,7 @@ def score_prospects_frame(model: PipelineModel, prospects: DataFrame) -> DataFra
 
 
 def score_prospects(spark: SparkSession, data_dir: str, seed: int = 13, out_dir: str | None = None) -> DataFrame:
-    model = shipped_model(spark, data_dir, seed)
+    model = tuned_model(spark, data_dir, seed)
     scored = score_prospects_frame(model, tables.prospects(spark, data_dir))
     path = out_dir or job_dir(spark, "scored", _tag(data_dir), "prospects")
     scored.write.mode("overwrite").parquet(path)
