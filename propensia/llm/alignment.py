@@ -26,20 +26,20 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from propensia.llm.bpe import byte_characters
 from propensia.llm.common import read, stored
 
 BYTE_LEVEL, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Characters of text whose tokens are held at a time.
-BATCH_CHARS = 4_000_000
+BATCH_CHARS = 2_000_000
 #: Words that share one place in the state.
 LANE_WORDS = 400
 #: Words that a Python worker remembers before it starts afresh, and their greatest length.
-REMEMBERED, SHORT_WORD = 300_000, 64
+REMEMBERED, SHORT_WORD = 200_000, 64
 #: Linked pairs of ids whose counts are sent to all tasks: 17 MB.
 SENT_PAIRS = 1_000_000
 
@@ -103,35 +103,46 @@ class Aligned:
         return ["".join(map(names.__getitem__, order[i:j].tolist()))[:-1] for i, j in zip([0, *ends], ends)]
 
 
+#: How texts are split before byte-level merges.
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+
+def _packed(tokens: list[list[int]], lengths: np.ndarray) -> tuple[list[bytes], np.ndarray, list[int]]:
+    """Each word's ids as bytes, all ids in a row, and the byte where each word ends."""
+    ids = np.fromiter(chain.from_iterable(tokens), np.uint32)
+    ends, packed = np.cumsum(np.fromiter(map(len, tokens), np.int64, len(tokens))), ids.tobytes()
+    bytes_to = np.append(0, np.cumsum(lengths[ids]))[ends].tolist()
+    ends = (4 * ends).tolist()
+    return [packed[i:j] for i, j in zip([0, *ends], ends)], ids, bytes_to
+
+
 class TokenAligner:
-    """A byte-level BPE vocabulary of the ``tokenizers`` format (A) beside a ``sentencepiece`` model with
-    byte fallback (B). Both must split texts before a single space between words."""
+    """A byte-level BPE vocabulary of the ``tokenizers`` format (A), its ids in the order of merges, beside
+    a ``sentencepiece`` model with byte fallback (B), which has no piece that goes on after a space."""
 
     def __init__(self, byte_level: str, pieces: bytes):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks share the cores
-        self.a, self.b = Tokenizer.from_str(byte_level), sentencepiece.SentencePieceProcessor(model_proto=pieces)
-        self.a.encode_special_tokens = True
         byte = {c: b for b, c in enumerate(byte_characters())}
-        named = json.loads(byte_level)["model"]["vocab"]
-        self.a_bytes = [b""] * (max(named.values()) + 1)
-        for token, i in named.items():
-            self.a_bytes[i] = bytes(map(byte.__getitem__, token))
+        named = {bytes(map(byte.__getitem__, t)): i for t, i in json.loads(byte_level)["model"]["vocab"].items()}
+        self.a = tiktoken.Encoding("a", pat_str=_SPLIT, mergeable_ranks=named, special_tokens={})
+        self.b = sentencepiece.SentencePieceProcessor(model_proto=pieces)
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
                         for i, p in ((i, self.b.id_to_piece(i)) for i in range(len(self.b)))]
-        self.a_lengths, self.b_lengths = (np.array([len(t) for t in side], np.int64) for side in (self.a_bytes, self.b_bytes))
-        self.names = [f"{i}{sign}" for i in range(max(len(self.a_bytes), len(self.b_bytes))) for sign in ",|;"]
+        self.a_lengths = np.zeros(max(named.values()) + 1, np.int64)
+        self.a_lengths[list(named.values())] = list(map(len, named))
+        self.b_lengths = np.array(list(map(len, self.b_bytes)), np.int64)
+        self.names = [f"{i}{sign}" for i in range(max(len(self.a_lengths), len(self.b_bytes))) for sign in ",|;"]
         self.known: dict[str, tuple[bytes, bytes] | None] = {}
 
     def _learn(self, words: set[str]) -> list[str]:
-        """Packed ids of words not met before; None where their tokens don't spell the word."""
+        """Packed ids of words not met before; None where the pieces don't spell the word. Byte-level tokens always do."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
         fresh = [w for w in words if w not in self.known]
-        for word, a, b in zip(fresh, self.a.encode_batch_fast([" " + w for w in fresh], add_special_tokens=False),
-                              self.b.encode(fresh, num_threads=1)):
-            plain = (" " + word).encode()
-            same = plain == b"".join(map(self.a_bytes.__getitem__, a.ids)) == b"".join(map(self.b_bytes.__getitem__, b))
-            self.known[word] = (np.array(a.ids, np.uint32).tobytes(), np.array(b, np.uint32).tobytes()) if same else None
+        a, _, _ = _packed([self.a.encode_ordinary(" " + w) for w in fresh], self.a_lengths)
+        b, ids, ends = _packed(self.b.encode(fresh, num_threads=1), self.b_lengths)
+        spelled = b"".join(map(self.b_bytes.__getitem__, ids.tolist()))
+        for word, own_a, own_b, i, j in zip(fresh, a, b, [0, *ends], ends):
+            self.known[word] = (own_a, own_b) if spelled[i:j] == (" " + word).encode() else None
         return fresh
 
     def align(self, texts: list[str | None]) -> Aligned:
@@ -182,7 +193,7 @@ def linked_pairs(docs: DataFrame, aligner: Callable[[], TokenAligner], text: str
         own = aligner()
         for _, texts in _batches(batches, text):
             found, size = own.align(texts), len(own.b_bytes)
-            every = len(own.a_bytes) * size
+            every = len(own.a_lengths) * size
             pairs, n = np.unique(np.unique(found.link_text * every + found.pairs(size)) % every, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array((pairs // size).astype(np.int32)), pa.array((pairs % size).astype(np.int32)),
                                               pa.array(n)], ["a", "b", "n"])
@@ -229,7 +240,7 @@ def aligned(docs: DataFrame, byte_level: str, pieces: str, text: str = "text", s
             at[~held] = len(n) - 1
             missing = [[] for _ in texts]
             if not held.all():
-                every = len(own.a_bytes) * size
+                every = len(own.a_lengths) * size
                 for key, times in zip(*(x.tolist() for x in np.unique(found.link_text[~held] * every + pairs[~held], return_counts=True))):
                     missing[key // every].append({"a": key % every // size, "b": key % size, "times": times})
             columns = [found.n_a, found.n_b, np.bincount(found.a_text[found.cuts[0]], minlength=len(texts)),
