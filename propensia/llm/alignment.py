@@ -107,13 +107,12 @@ class Aligned:
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
-def _packed(tokens: list[list[int]], lengths: np.ndarray) -> tuple[list[bytes], np.ndarray, list[int]]:
-    """Each word's ids as bytes, all ids in a row, and the byte where each word ends."""
-    ids = np.fromiter(chain.from_iterable(tokens), np.uint32)
-    ends, packed = np.cumsum(np.fromiter(map(len, tokens), np.int64, len(tokens))), ids.tobytes()
-    bytes_to = np.append(0, np.cumsum(lengths[ids]))[ends].tolist()
-    ends = (4 * ends).tolist()
-    return [packed[i:j] for i, j in zip([0, *ends], ends)], ids, bytes_to
+def _packed(ids: list[int], lengths: np.ndarray, ends: np.ndarray) -> list[bytes]:
+    """The ids as bytes, cut where the text's words end."""
+    packed = np.array(ids, np.uint32)
+    cuts = (4 * np.searchsorted(np.cumsum(lengths[packed]), ends) + 4).tolist()
+    packed = packed.tobytes()
+    return [packed[i:j] for i, j in zip([0, *cuts], cuts)]
 
 
 class TokenAligner:
@@ -134,17 +133,27 @@ class TokenAligner:
         self.known: dict[str, tuple[bytes, bytes] | None] = {}
 
     def _learn(self, words: set[str]) -> list[str]:
-        """Packed ids of words not met before; None where the pieces don't spell the word. Byte-level tokens always do."""
+        """Packed ids of words not met before; many are encoded as one text, which takes less time."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
         fresh = [w for w in words if w not in self.known]
-        a, _, _ = _packed([self.a.encode_ordinary(" " + w) for w in fresh], self.a_lengths)
-        b, ids, ends = _packed(self.b.encode(fresh, num_threads=1), self.b_lengths)
-        spelled = b"".join(map(self.b_bytes.__getitem__, ids.tolist()))
-        for word, own_a, own_b, i, j in zip(fresh, a, b, [0, *ends], ends):
-            self.known[word] = (own_a, own_b) if spelled[i:j] == (" " + word).encode() else None
+        plain = [w for w in fresh if not w[-1:].isspace()]
+        self._encode([plain[i:i + LANE_WORDS] for i in range(0, len(plain), LANE_WORDS)] + [[w] for w in fresh if w[-1:].isspace()])
         return fresh
 
+    def _encode(self, groups: list[list[str]]) -> None:
+        """None is kept for a word that the pieces don't spell. Byte-level tokens spell all."""
+        texts = [" ".join(group) for group in groups]
+        for group, text, b in zip(groups, texts, self.b.encode(texts, num_threads=1)):
+            if b"".join(map(self.b_bytes.__getitem__, b)) == (" " + text).encode():
+                ends = np.cumsum([len(w.encode()) + 1 for w in group])
+                self.known.update(zip(group, zip(_packed(self.a.encode_ordinary(" " + text), self.a_lengths, ends),
+                                                 _packed(b, self.b_lengths, ends))))
+            elif len(group) > 1:
+                self._encode([[w] for w in group])
+            else:
+                self.known[text] = None
+
     def align(self, texts: list[str | None]) -> Aligned:
         words = [_BETWEEN_WORDS.split(t) if t else [] for t in texts]
         fresh = self._learn(set(chain.from_iterable(words)))
