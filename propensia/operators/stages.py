@@ -7,6 +7,7 @@ and a ``PipelineModel`` made of them round-trips unchanged.
 
 from __future__ import annotations
 
+import importlib
 from collections.abc import Callable
 
 from pyspark.ml import Estimator, Model, Transformer
@@ -52,18 +53,60 @@ class SaveableModel(Model, ParamsStage, DefaultParamsReadable, DefaultParamsWrit
     pass
 
 
+def _imported(path: str) -> Callable[[DataFrame], DataFrame]:
+    module, _, name = path.partition(":")
+    found = importlib.import_module(module)
+    for part in name.split("."):
+        found = getattr(found, part)
+    return found
+
+
 class FunctionStage(SaveableTransformer):
-    """A user's DataFrame-to-DataFrame step as a pipeline stage.
+    """A user's own step, from any table to any table, as a stage of a pipeline.
 
-    Functions cannot be saved; use ``pyspark.ml.feature.SQLTransformer`` for a
-    step that must be written with its pipeline.
+    It is saved as the place that the function is imported from, so the module must be there
+    again when the pipeline is loaded. Lambdas and functions within functions have no such place.
     """
 
-    def __init__(self, fn: Callable[[DataFrame], DataFrame] | None = None):
+    function = param("function", "where the function is: module:name")
+
+    def __init__(self, function: Callable[[DataFrame], DataFrame] | None = None):
+        super().__init__()
+        if function is not None:
+            path = f"{function.__module__}:{function.__qualname__}"
+            if "<" in path or function.__module__ == "__main__":
+                raise ValueError(f"{path} can't be imported again; define the step at the top of a module")
+            self._init_params(function=path)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return _imported(self.get("function"))(dataset)
+
+
+class ColumnSelector(SaveableEstimator):
+    """Keeps the listed columns that the fitting table has, in their order; ``prefix_*`` stands for all that begin so.
+    Of ``keys``, those that a table has are kept before them."""
+
+    inputCols = param("inputCols", "columns and prefix_* patterns")
+    keys = param("keys", "key columns, of which a table may lack some")
+    _defaults = {"inputCols": [], "keys": []}
+
+    def __init__(self, inputCols=None, keys=None):
+        super().__init__()
+        self._init_params(inputCols=inputCols, keys=keys)
+
+    def _fit(self, dataset: DataFrame) -> "ColumnSelectorModel":
+        return ColumnSelectorModel(keys=self.get("keys"), names=[c for p in self.get("inputCols") for c in dataset.columns if c == p or (
+            p.endswith("_*") and c.startswith(p[:-1]))])
+
+
+class ColumnSelectorModel(SaveableModel):
+    names = param("names", "columns kept")
+    keys = param("keys", "key columns, of which a table may lack some")
+    _defaults = {"names": [], "keys": []}
+
+    def __init__(self, names=None, keys=None):
         super().__init__()
-        self._fn = fn
+        self._init_params(names=names, keys=keys)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        if self._fn is None:
-            raise ValueError("FunctionStage has no function")
-        return self._fn(dataset)
+        return dataset.select(*[f"`{c}`" for c in [*[k for k in self.get("keys") if k in dataset.columns], *self.get("names")]])

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from propensia.operators import encoding, models, resampling, splitting
 from propensia.operators.cleaning import drop_missing_rows
 from propensia.operators.imputation import HierarchicalModeImputer, MedianImputer, ModeImputer
+from propensia.operators.stages import ColumnSelector, FunctionStage
 from propensia.plans.common import clean, fit_and_apply, fit_rows_filter
 from propensia.session import fingerprint, job_dir, path_exists, stored, table_path
 from propensia.sources import tables
@@ -239,6 +240,34 @@ def batch_score(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return spark.read.parquet(path)
 
 
+def without_weak_levels(encoded: DataFrame) -> DataFrame:
+    """An own step for ``custom_stage``: drops levels that say little about subscribing, and fails where one is absent."""
+    weak = ["job_admin", "marital_divorced", "job_unemployed", "job_self-employed", "job_entrepreneur", "job_technician"]
+    if missing := sorted(set(weak) - set(encoded.columns)):
+        raise ValueError(f"no such columns to drop: {missing}")
+    return encoded.drop(*weak)
+
+
+def custom_stage(spark: SparkSession, data_dir: str, step: Callable[[DataFrame], DataFrame] = without_weak_levels,
+                 out_dir: str | None = None) -> DataFrame:
+    """A feature chain that ends in the user's own ``step``, fitted on older contacts, saved, loaded and applied to prospects.
+
+    ``step`` takes and returns a table of ``prospect_id`` and encoded columns; what it leaves becomes the features.
+    """
+    onehot = ["job", "marital", "education"]
+    chain = Pipeline(stages=[
+        encoding.TextNormalizer(inputCols=encoding.TEXT_COLUMNS), MedianImputer(inputCols=["duration"]), encoding.RobustScaler(inputCols=["duration"]),
+        ModeImputer(inputCols=["housing", *onehot]), encoding.OrdinalEncoder(inputCols=["housing"], categories=["no", "yes"]),
+        encoding.OneHotEncoder(inputCols=onehot),
+        ColumnSelector(inputCols=["duration", "housing", *[f"{c}_*" for c in onehot]], keys=["prospect_id"]), FunctionStage(step)])
+    path = out_dir or job_dir(spark, "model_features", _tag(data_dir), "custom")
+    chain.fit(fit_and_apply(spark, data_dir)[0]).write().overwrite().save(path)
+    encoded = PipelineModel.load(path).transform(tables.prospects(spark, data_dir))
+    names = [c for c in encoded.columns if c != "prospect_id"]
+    return encoded.select("prospect_id", F.array(*map(F.lit, names)).cast("array<string>").alias("feature_names"),
+                          F.array(*[F.col(f"`{c}`").cast("double") for c in names]).cast("array<double>").alias("features"))
+
+
 def preprocess_pipeline():
     """The hand-built preparation: normalise text, fill contact by hierarchical modes,
     fill day and month and encode them zero-based, code housing, one-hot job, marital and

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 # CSV settings that keep every value: NULL is written as \N and a blank string as
 # "", padding and tabs are kept, quoted fields may span lines, timestamps keep
-# microseconds. A text value that is literally \N reads back as NULL.
+# microseconds. Text that begins with a backslash gets another, so none looks like NULL.
 CSV_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
@@ -21,14 +23,20 @@ CSV_OPTIONS = {
 }
 
 
+def _texts(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    """``df`` with all its text columns changed."""
+    return df.withColumns({f.name: change(F.col(f"`{f.name}`")) for f in df.schema if isinstance(f.dataType, StringType)})
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Headed CSV files; re-running replaces them."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    _texts(df, lambda c: F.when(c.startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(c)).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Headed CSV read with a declared schema (never inferred)."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS, emptyValue="").csv(path)
+    rows = spark.read.schema(schema).options(**CSV_OPTIONS, emptyValue="").csv(path)
+    return _texts(rows, lambda c: F.when(c.startswith("\\"), F.substr(c, F.lit(2))).otherwise(c))
 
 
 def write_stages(df: DataFrame, path: str, partition: str = "split") -> None:
