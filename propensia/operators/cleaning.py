@@ -137,6 +137,14 @@ def validate_dataset(df: DataFrame, key: str = "row_id", label: str = "y") -> Da
     )
 
 
+def usable_updates(updates: DataFrame, key: str = "row_id") -> DataFrame:
+    """Corrections that read yes or no, coded 1/0."""
+    y = norm("y")
+    return updates.where(y.isin("yes", "no")).select(
+        key, "update_id", "updated_at", F.when(y == "yes", 1).otherwise(0).cast("tinyint").alias("label")
+    )
+
+
 def latest_labels(updates: DataFrame, key: str = "row_id") -> DataFrame:
     """Per key, the latest usable correction (by time, then larger update_id) coded 1/0,
     with the number of usable corrections.
@@ -144,10 +152,7 @@ def latest_labels(updates: DataFrame, key: str = "row_id") -> DataFrame:
     A max over a struct is a hash aggregate with map-side combine, so a key with
     many corrections never gathers its rows in one place.
     """
-    y = norm("y")
-    usable = updates.where(y.isin("yes", "no")).select(
-        key, "update_id", "updated_at", F.when(y == "yes", 1).otherwise(0).cast("tinyint").alias("label")
-    )
+    usable = usable_updates(updates, key)
     return usable.groupBy(key).agg(
         F.max(F.struct("updated_at", "update_id", "label")).alias("latest"),
         F.count(F.lit(1)).alias("n_updates"),

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propensia.operators import calibration, metrics
+from propensia.operators import calibration, metrics, paired
 from propensia.plans.modelling import _tag
 from propensia.session import job_dir
 from propensia.sources import tables
@@ -83,3 +83,10 @@ def metrics_by_campaign(spark: SparkSession, data_dir: str, model_name: str = "g
     )
     auc = metrics.roc_auc(j, by).select(*by, "roc_auc")
     return cc.join(auc, by, "left").select(*by, "n", "positives", "predicted", metrics.f1().alias("f1"), "roc_auc")
+
+
+def paired_auc_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each two models that scored the same contacts: whether one really ranks them better. A contact's latest score counts."""
+    logged = scores(spark, data_dir).where(F.col("proba").isNotNull() & ~F.isnan("proba"))
+    latest = logged.groupBy("model_name", "row_id").agg(F.max(F.struct("scored_at", "score_id", "label", "proba")).alias("last"))
+    return paired.paired_auc_test(latest.select("model_name", "row_id", "last.label", "last.proba"))
