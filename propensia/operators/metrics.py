@@ -129,15 +129,18 @@ def roc_auc_approx(df: DataFrame, by: Sequence[str], label: str = "label", score
     each bucket counts as one tied score. The error is below 1/(2 quantiles)
     plus the sketch's rank error."""
     scored = df.where(_c(score).isNotNull()).select(*by, _c(label).alias("y"), _c(score).alias("s"))
-    probs = [i / quantiles for i in range(1, quantiles)]
+    probs, step = [i / quantiles for i in range(1, quantiles)], 64
     cuts = scored.groupBy(*by).agg(
         F.percentile_approx(F.when(_c("y") == 1, _c("s")), probs, accuracy).alias("qp"),
         F.percentile_approx(F.when(_c("y") != 1, _c("s")), probs, accuracy).alias("qn"),
     ).select(*by, F.array_sort(F.array_distinct(F.concat(
         F.coalesce("qp", F.array().cast("array<double>")), F.coalesce("qn", F.array().cast("array<double>"))
-    ))).alias("cuts"))
+    ))).alias("cuts")).withColumn("heads", F.filter("cuts", lambda c, i: i % step == 0))
     j = scored.join(cuts, list(by))
-    bucket = F.size(F.filter("cuts", lambda c: c < _c("s")))
+    # How many cuts lie below the score: first by every 64th cut, then among those that follow the last one below.
+    heads = F.size(F.filter("heads", lambda c: c < _c("s")))
+    within = F.size(F.filter(F.slice("cuts", F.greatest(heads - 1, F.lit(0)) * step + 1, F.lit(step)), lambda c: c < _c("s")))
+    bucket = F.greatest(heads - 1, F.lit(0)) * step + within
     per = j.groupBy(*by, bucket.alias("s")).agg(
         F.count_if(_c("y") == 1).alias("pos"), F.count_if(_c("y") != 1).alias("neg"))
     w = Window.partitionBy(*by).orderBy("s").rowsBetween(Window.unboundedPreceding, -1)

@@ -3,11 +3,11 @@
 Families map onto MLlib where it has them (logistic regression, trees, forests,
 gradient-boosted trees, linear SVM). Two are our own Spark jobs:
 
-* ``RandomFourierSVM`` approximates an RBF-kernel SVM with random Fourier
-  features computed as column expressions, a ``LinearSVC`` and a Platt sigmoid.
-* ``RegularizedBoosting`` grows trees level by level; each level is one
-  aggregation of gradient and hessian sums per (node, feature, bin) with
-  map-side combine, so rows never leave their partitions as rows.
+* ``KernelSVM`` approximates an RBF-kernel SVM by its kernel values with a few
+  landmark rows, a ``LinearSVC`` and a Platt sigmoid.
+* ``RegularizedBoosting`` grows trees level by level; at each level every
+  partition sums up its gradients and hessians per (node, feature, bin), and
+  only those sums are shuffled.
 
 ``ResampledModel`` fits features, then a sampler, then a classifier, and
 returns a ``PipelineModel`` of the feature stages and the classifier only: the
@@ -17,7 +17,7 @@ sampler acts while fitting and never while scoring.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -31,11 +31,12 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from propensia.functions.hashing import seeded_uniform
+from propensia.operators.resampling import balanced_class_weights
 from propensia.operators.stages import SaveableEstimator, SaveableModel, param
 from propensia.session import shared_dir, stored
 
@@ -137,7 +138,7 @@ def make_classifier(family: str, **p):
                              stepSize=p.get("learning_rate", 0.1), maxDepth=p.get("max_depth", 3),
                              subsamplingRate=p.get("subsample", 1.0), maxBins=p.get("max_bins", 64), seed=seed)
     if family == "svm":
-        return RandomFourierSVM(C=p.get("C", 1.0), nComponents=p.get("n_components", 200), seed=seed)
+        return KernelSVM(C=p.get("C", 1.0), nLandmarks=p.get("n_landmarks", 400), seed=seed)
     if family == "regularized_boosting":
         return RegularizedBoosting(**{k: v for k, v in p.items() if k in RegularizedBoosting._defaults})
     raise ValueError(f"unknown model family {family!r}")
@@ -168,99 +169,83 @@ class ResampledModel(SaveableEstimator):
 
 # ---------------------------------------------------------------- RBF SVM ---
 
-class RandomFourierSVM(SaveableEstimator):
-    """Approximate RBF-kernel SVM (Rahimi and Recht 2007) with Platt-scaled probabilities.
+class KernelSVM(SaveableEstimator):
+    """Approximate RBF-kernel SVM (Nyström's method) with Platt-scaled probabilities.
 
-    gamma = 1 / (n_features * variance of all feature values), C = 1 by default.
-    The random map z(x) = sqrt(2/D) cos(W x + b), W ~ N(0, 2 gamma), is a set of
-    column expressions; the hinge-loss fit is MLlib's ``LinearSVC`` with
-    regParam = 1 / (C n); a logistic fit on the margins gives probabilities.
+    gamma = 1 / (n_features * variance of all feature values). A seeded sample of at most
+    ``nLandmarks`` distinct rows stands for the kernel's feature space: z(x) = k(x, L) K(L, L)^(-1/2).
+    On those features ``LinearSVC`` minimises the hinge loss with regParam = 1 / (C n).
+
+    Errors in a class weigh n / (2 rows of the class), times C. With a rare class and equal weights, the best
+    margin calls nearly everything negative and hardly ranks rows.
     """
 
     C = param("C", "inverse regularisation strength")
-    nComponents = param("nComponents", "random features")
-    seed = param("seed", "seed of the random map")
-    _defaults = {"C": 1.0, "nComponents": 200, "seed": 13}
+    nLandmarks = param("nLandmarks", "most rows that stand for the feature space")
+    seed = param("seed", "seed of the sample")
+    _defaults = {"C": 1.0, "nLandmarks": 400, "seed": 13}
 
-    def __init__(self, C=None, nComponents=None, seed=None):
+    def __init__(self, C=None, nLandmarks=None, seed=None):
         super().__init__()
-        self._init_params(C=C, nComponents=nComponents, seed=seed)
+        self._init_params(C=C, nLandmarks=nLandmarks, seed=seed)
 
-    def _fit(self, dataset: DataFrame) -> "RandomFourierSVMModel":
-        d = len(dataset.select("features").first()[0])
-        stats = dataset.select(F.explode("features").alias("v")).agg(F.var_pop("v"), F.count(F.lit(1))).first()
-        var = stats[0] or 1.0
-        gamma = 1.0 / (d * var) if var > 0 else 1.0 / d
-        rng = np.random.default_rng(self.get("seed"))
-        D = self.get("nComponents")
-        W = rng.normal(0.0, math.sqrt(2 * gamma), size=(D, d))
-        b = rng.uniform(0, 2 * math.pi, size=D)
-        model = RandomFourierSVMModel(W=W.tolist(), b=b.tolist(), gamma=gamma)
-        z = model.random_features(dataset)
-        n = dataset.count()
-        svc = LinearSVC(featuresCol="_rff", labelCol="label", regParam=1.0 / (self.get("C") * n),
-                        standardization=False, maxIter=200, tol=1e-8).fit(z)
-        coef = svc.coefficients.toArray().tolist()
-        margins = model.with_params(coef=coef, intercept=float(svc.intercept)).margin(z)
-        platt = LogisticRegression(featuresCol="_m", labelCol="label", regParam=0.0, standardization=False).fit(
-            margins.withColumn("_m", array_to_vector(F.array(F.col("_margin")))))
+    def _fit(self, dataset: DataFrame) -> "KernelSVMModel":
+        row = F.xxhash64(F.lit(f"{self.get('seed')}:landmark"), "features")
+        landmarks = np.array([r[0] for r in dataset.select("features").distinct().orderBy(row, "features").limit(self.get("nLandmarks")).collect()])
+        var = dataset.select(F.explode("features").alias("v")).agg(F.var_pop("v")).first()[0] or 1.0
+        gamma = 1.0 / (landmarks.shape[1] * var)
+        values, vectors = np.linalg.eigh(_rbf(landmarks, landmarks, gamma))
+        held = values > 1e-6
+        basis = vectors[:, held] / np.sqrt(values[held])
+
+        @pandas_udf("array<double>")
+        def mapped(features: pd.Series) -> pd.Series:
+            return pd.Series(list(_rbf(np.vstack(features.to_numpy()), landmarks, gamma) @ basis) if len(features) else [], dtype=object)
+
+        z = balanced_class_weights(dataset.select("label", array_to_vector(mapped("features")).alias("_z"))).persist()
+        svc = LinearSVC(featuresCol="_z", labelCol="label", weightCol="weight", regParam=1.0 / (self.get("C") * z.count()),
+                        standardization=False, maxIter=100, tol=1e-6).fit(z)
+        z.unpersist()
+        model = KernelSVMModel(landmarks=landmarks.tolist(), gamma=float(gamma), dual=(basis @ svc.coefficients.toArray()).tolist(),
+                               intercept=float(svc.intercept))
+        margins = dataset.select("label", array_to_vector(F.array(model.margin())).alias("_m"))
+        platt = LogisticRegression(featuresCol="_m", labelCol="label", regParam=0.0, standardization=False).fit(margins)
         return model.with_params(platt=[float(platt.coefficients[0]), float(platt.intercept)])
 
 
-class RandomFourierSVMModel(SaveableModel):
-    W = param("W", "random directions")
-    b = param("b", "random phases")
+class KernelSVMModel(SaveableModel):
+    landmarks = param("landmarks", "rows that stand for the feature space")
     gamma = param("gamma", "kernel width")
-    coef = param("coef", "linear weights")
+    dual = param("dual", "weight of each landmark")
     intercept = param("intercept", "linear intercept")
     platt = param("platt", "[slope, intercept] of the probability sigmoid")
-    _defaults = {"W": [], "b": [], "gamma": 1.0, "coef": [], "intercept": 0.0, "platt": [1.0, 0.0]}
+    _defaults = {"landmarks": [], "gamma": 1.0, "dual": [], "intercept": 0.0, "platt": [1.0, 0.0]}
 
-    def __init__(self, W=None, b=None, gamma=None, coef=None, intercept=None, platt=None):
+    def __init__(self, landmarks=None, gamma=None, dual=None, intercept=None, platt=None):
         super().__init__()
-        self._init_params(W=W, b=b, gamma=gamma, coef=coef, intercept=intercept, platt=platt)
-
-    def random_features(self, df: DataFrame) -> DataFrame:
-        """Adds ``_rff``: z(x) = sqrt(2/D) cos(W x + b), one numpy product per Arrow batch."""
-        W, b = np.array(self.get("W")), np.array(self.get("b"))
-
-        @pandas_udf("array<double>")
-        def rff(features: pd.Series) -> pd.Series:
-            if len(features) == 0:
-                return pd.Series([], dtype=object)
-            Z = _fourier(np.vstack(features.to_numpy()), W, b)
-            return pd.Series(list(Z))
-
-        return df.withColumn("_rff", array_to_vector(rff(F.col("features"))))
+        self._init_params(landmarks=landmarks, gamma=gamma, dual=dual, intercept=intercept, platt=platt)
 
-    def margin(self, z: DataFrame) -> DataFrame:
-        coef, icpt = np.array(self.get("coef")), float(self.get("intercept"))
+    def margin(self) -> Column:
+        """The signed distance of ``features`` from the border between the classes."""
+        landmarks, dual = np.array(self.get("landmarks")), np.array(self.get("dual"))
+        gamma, intercept = self.get("gamma"), self.get("intercept")
 
         @pandas_udf("double")
-        def margin_udf(v: pd.Series) -> pd.Series:
-            if len(v) == 0:
+        def distance(features: pd.Series) -> pd.Series:
+            if len(features) == 0:
                 return pd.Series([], dtype="float64")
-            return pd.Series(np.vstack(v.to_numpy()) @ coef + icpt)
+            return pd.Series(_rbf(np.vstack(features.to_numpy()), landmarks, gamma) @ dual + intercept)
 
-        return z.withColumn("_margin", margin_udf(vector_to_array("_rff")))
+        return distance("features")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        W, b = np.array(self.get("W")), np.array(self.get("b"))
-        coef, icpt = np.array(self.get("coef")), float(self.get("intercept"))
-        a, c = self.get("platt")
-
-        @pandas_udf("double")
-        def proba(features: pd.Series) -> pd.Series:
-            if len(features) == 0:
-                return pd.Series([], dtype="float64")
-            m = _fourier(np.vstack(features.to_numpy()), W, b) @ coef + icpt
-            return pd.Series(1.0 / (1.0 + np.exp(-(a * m + c))))
-
-        return dataset.withColumn("probability", proba(F.col("features")))
+        slope, intercept = self.get("platt")
+        return dataset.withColumn("probability", 1.0 / (1.0 + F.exp(-(F.lit(slope) * self.margin() + F.lit(intercept)))))
 
 
-def _fourier(X: np.ndarray, W: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return math.sqrt(2.0 / len(b)) * np.cos(X @ W.T + b)
+def _rbf(x: np.ndarray, y: np.ndarray, gamma: float) -> np.ndarray:
+    squares = (x * x).sum(1)[:, None] + (y * y).sum(1)[None, :] - 2 * x @ y.T
+    return np.exp(-gamma * np.maximum(squares, 0.0))
 
 
 # ---------------------------------------------------- regularised boosting ---
@@ -348,7 +333,6 @@ class RegularizedBoosting(SaveableEstimator):
         alpha, lam, rate = float(g["reg_alpha"]), float(g["reg_lambda"]), float(g["learning_rate"])
         tree: dict = {}
         open_nodes = [0]
-        cols_arr = F.array(*[F.lit(c) for c in cols])
         totals = {}
         for depth in range(int(g["max_depth"]) + 1):
             node = _node_expr(tree, "_bins")
@@ -358,10 +342,9 @@ class RegularizedBoosting(SaveableEstimator):
                 for r in agg:
                     totals[r["_node"]] = (r["G"], r["H"])
                 break
-            hist = cur.select("_node", F.explode(F.arrays_zip(cols_arr.alias("f"), F.transform(
-                cols_arr, lambda c: F.col("_bins")[c]).alias("b"))).alias("fb"), "_g", "_h").groupBy(
-                "_node", F.col("fb.f").alias("f"), F.col("fb.b").alias("b")).agg(
-                F.sum("_g").alias("G"), F.sum("_h").alias("H")).toPandas()
+            hist = cur.select("_node", "_bins", "_g", "_h").mapInPandas(
+                _partial_histograms(open_nodes, cols, B), "_node int, f int, b int, G double, H double").groupBy(
+                "_node", "f", "b").agg(F.sum("G").alias("G"), F.sum("H").alias("H")).toPandas()
             next_open = []
             next_id = max([0, *tree.keys(), *open_nodes]) + 1
             for n in open_nodes:
@@ -409,6 +392,27 @@ class RegularizedBoosting(SaveableEstimator):
         return tree
 
 
+def _partial_histograms(nodes: list[int], cols: list[int], bins: int):
+    """For ``mapInPandas``: a partition's sums of both weights per (node, feature, bin), however many rows it has."""
+    names, features = np.array(sorted(nodes)), np.array(cols)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        size = len(names) * len(features) * bins
+        sums = np.zeros((2, size))
+        seen = np.zeros(size, bool)
+        for rows in batches:
+            if len(rows):
+                slot = np.searchsorted(names, rows["_node"].to_numpy())[:, None] * len(features) + np.arange(len(features))
+                at = (slot * bins + np.vstack(rows["_bins"].to_numpy())[:, features]).ravel()
+                seen[at] = True
+                for total, weight in zip(sums, ("_g", "_h")):
+                    total += np.bincount(at, np.repeat(rows[weight].to_numpy(), len(features)), size)
+        node, feature, b = np.unravel_index(np.flatnonzero(seen), (len(names), len(features), bins))
+        yield pd.DataFrame({"_node": names[node], "f": features[feature], "b": b, "G": sums[0][seen], "H": sums[1][seen]})
+
+    return run
+
+
 def _bin_expr(edges: list, x):
     """Number of bin edges below x: the histogram bin of x."""
     if not edges:

@@ -170,7 +170,7 @@ def gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def svm_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _family(spark, data_dir, "svm", C=1.0, n_components=200, seed=13)
+    return _family(spark, data_dir, "svm", C=1.0, n_landmarks=400, seed=13)
 
 
 def regularized_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
