@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from propensia.operators import metrics, models
 from propensia.plans import evaluation, modelling, profiles, streams
+from propensia.sources import ingest
 from propensia.sources.ingest import CLEAN_COLUMNS, clean_contacts
 from propensia.sources.schemas import CAMPAIGNS, CONTACTS, MODEL_SCORES
 
@@ -96,3 +97,12 @@ def test_trees_deeper_than_30_levels_are_refused():
 def test_decision_tree_ranks_new_contacts(spark, data_root):
     scored = modelling.decision_tree(spark, f"{data_root}/sf0.01").withColumn("model_name", F.lit("tree"))
     assert metrics.roc_auc(scored, ["model_name"], score="probability").first()["roc_auc"] >= 0.70
+
+
+def test_copies_are_dropped_in_more_tasks_when_there_are_more_contacts(spark, monkeypatch):
+    monkeypatch.setattr(ingest, "ROWS_PER_TASK", 10, raising=False)
+    for n in (100, 300):
+        raw = spark.createDataFrame([contact(i % (n // 2), 5) for i in range(n)], CONTACTS)
+        found = clean_contacts(raw)
+        assert found.rdd.getNumPartitions() == n // 10
+        assert sorted(r.row_id for r in found.collect()) == list(range(n // 2))
