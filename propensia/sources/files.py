@@ -21,6 +21,8 @@ CSV_OPTIONS = {
     "nullValue": "\\N",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
+#: A file whose fields may span lines is read by one task, so none gets more rows than this.
+ROWS_PER_FILE = 250_000
 
 
 def _texts(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
@@ -30,7 +32,8 @@ def _texts(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Headed CSV files; re-running replaces them."""
-    _texts(df, lambda c: F.when(c.startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(c)).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    rows = _texts(df, lambda c: F.when(c.startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(c))
+    rows.write.mode("overwrite").option("maxRecordsPerFile", ROWS_PER_FILE).options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

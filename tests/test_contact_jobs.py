@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from propensia.operators import metrics, models
 from propensia.plans import evaluation, modelling, profiles, streams
-from propensia.sources import ingest
+from propensia.sources import files, ingest
 from propensia.sources.ingest import CLEAN_COLUMNS, clean_contacts
 from propensia.sources.schemas import CAMPAIGNS, CONTACTS, MODEL_SCORES
 
@@ -106,3 +106,11 @@ def test_copies_are_dropped_in_more_tasks_when_there_are_more_contacts(spark, mo
         found = clean_contacts(raw)
         assert found.rdd.getNumPartitions() == n // 10
         assert sorted(r.row_id for r in found.collect()) == list(range(n // 2))
+
+
+def test_exported_files_stay_small_enough_for_a_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "ROWS_PER_FILE", 10, raising=False)
+    rows = spark.createDataFrame([contact(i, 5) for i in range(95)], CONTACTS).coalesce(1)
+    files.write_csv(rows, str(tmp_path / "csv"))
+    assert len(list((tmp_path / "csv").glob("part-*.csv"))) == 10
+    assert files.read_csv(spark, str(tmp_path / "csv"), CONTACTS).exceptAll(rows).isEmpty()
