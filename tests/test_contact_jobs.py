@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from propensia.operators import metrics, models
-from propensia.plans import evaluation, modelling, profiles, streams
+from propensia.plans import evaluation, imputation, modelling, profiles, streams
 from propensia.sources import files, ingest
 from propensia.sources.ingest import CLEAN_COLUMNS, clean_contacts
 from propensia.sources.schemas import CAMPAIGNS, CONTACTS, MODEL_SCORES
@@ -114,3 +114,15 @@ def test_exported_files_stay_small_enough_for_a_task(spark, tmp_path, monkeypatc
     files.write_csv(rows, str(tmp_path / "csv"))
     assert len(list((tmp_path / "csv").glob("part-*.csv"))) == 10
     assert files.read_csv(spark, str(tmp_path / "csv"), CONTACTS).exceptAll(rows).isEmpty()
+
+
+def test_the_audit_reads_only_what_it_counts(spark, tmp_path, capsys):
+    write(spark, [contact(i, 5, job="unknown" if i < 4 else "student", contact=None if i % 2 else "cellular") for i in range(20)], CONTACTS,
+          str(tmp_path / "contacts.parquet"))
+    found = imputation.cleaning_audit(spark, str(tmp_path))
+    assert {(r.stage, r.column_name): (r.missing, r.rows_removed) for r in found.collect()} == {
+        ("before", "job"): (4, 4), ("before", "education"): (0, 4), ("before", "contact"): (10, 4),
+        ("after", "job"): (0, 4), ("after", "education"): (0, 4), ("after", "contact"): (0, 4)}
+    capsys.readouterr()
+    found.explain()
+    assert "balance" not in capsys.readouterr().out
